@@ -8,7 +8,14 @@ Each bucket is reduced to one summary row, a second window runs over those
 few summary rows per key, and the carry is joined back. Buckets that hold no
 rows are crossed naturally because the carry skips them.
 
-``bucket`` must be non-decreasing along ``order`` within a key.
+``bucket`` must be non-decreasing along ``order`` within a key, and keys and
+bucket must be non-null (rows with a NULL key or bucket get no carry from
+other buckets).
+
+The bucket summary is aggregated from the windowed frame itself, which is
+already hash-partitioned on ``(keys, bucket)``, and joined back on exactly
+those columns, so the large side is shuffled once per chain of operators
+that share a partitioning; only the summaries move again.
 """
 
 from __future__ import annotations
@@ -27,19 +34,6 @@ def _order_cols(order: Sequence[str], reverse: bool) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on columns that may hold nulls (a null key is its own group)."""
-    renamed = right
-    for c in on:
-        renamed = renamed.withColumnRenamed(c, f"__r_{c}")
-    cond = None
-    for c in on:
-        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{c}" for c in on])
-
-
 def carry_last(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str],
                bucket: str, include_current: bool = True, reverse: bool = False,
                suffix: str = "") -> DataFrame:
@@ -63,18 +57,20 @@ def carry_last(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order
              .rowsBetween(UNBOUNDED, end))
     local = df.select("*", *[F.last(c, ignorenulls=True).over(inner).alias(f"__loc_{c}") for c in columns])
 
-    # Last non-null value of each column inside each bucket, in walk order.
+    # The bucket's last non-null value of each column is the carried value at
+    # its last row in walk order (plus that row's own value when the frame
+    # excludes it): one max_by per bucket instead of one per column.
     rank = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if reverse else F.max_by
-    summary = df.groupBy(*keys, bucket).agg(
-        *[pick(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"__end_{c}") for c in columns])
+    ends = F.struct(*[F.coalesce(F.col(f"__loc_{c}"), F.col(c)).alias(c) for c in columns])
+    summary = local.groupBy(*keys, bucket).agg(pick(ends, rank).alias("__end"))
     bucket_order = F.col(bucket).desc_nulls_last() if reverse else F.col(bucket).asc_nulls_first()
     outer = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(UNBOUNDED, -1)
     summary = summary.select(
         *keys, bucket,
-        *[F.last(f"__end_{c}", ignorenulls=True).over(outer).alias(f"__car_{c}") for c in columns])
+        *[F.last(f"__end.{c}", ignorenulls=True).over(outer).alias(f"__car_{c}") for c in columns])
 
-    out = _null_safe_join(local, summary, [*keys, bucket])
+    out = local.join(summary, [*keys, bucket], "left")
     for c in columns:
         filled = F.coalesce(F.col(f"__loc_{c}"), F.col(f"__car_{c}"))
         out = out.withColumn(c + suffix, filled)
@@ -104,12 +100,12 @@ def row_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     keys = list(keys)
     inner = Window.partitionBy(*keys, bucket).orderBy(*_order_cols(order, False))
     local = df.withColumn("__local", F.row_number().over(inner) - 1)
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__bn"))
+    counts = local.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__bn"))
     outer = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(UNBOUNDED, -1)
     counts = counts.select(*keys, bucket, "__bn",
                            F.coalesce(F.sum("__bn").over(outer), F.lit(0)).alias("__offset"))
     if total:
         counts = counts.withColumn(total, F.sum("__bn").over(Window.partitionBy(*keys)))
-    res = _null_safe_join(local, counts, [*keys, bucket])
+    res = local.join(counts, [*keys, bucket], "left")
     res = res.withColumn(out, (F.col("__local") + F.col("__offset")).cast("bigint"))
     return res.drop("__local", "__offset", "__bn")

@@ -59,10 +59,11 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
 
     A key that landed twice is merged: each numeric column takes the value
     present in any copy (copies of a day differ only by missing cells).
-    The merge is a partial-then-final aggregate on the key, so it shuffles
-    only one pre-combined row per key and map task.
+    Rows are hash-partitioned by (symbol, trading day) once; the merge and
+    every later per-day window reuse that partitioning without shuffling
+    the bars again.
     """
-    clean = read_bars_sentinels(bars)
+    clean = read_bars_sentinels(bars).repartition("symbol", "date")
     nums = numeric_columns(clean)
     merged = clean.groupBy("symbol", "date", "minute").agg(*[F.max(c).alias(c) for c in nums])
     return (merged.withColumn(TIME, bar_time(F.col("date"), F.col("minute")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,15 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. The
-    setting must point at storage every executor can reach; it is never
-    invented here.
+    Jobs that cut lineage or keep streaming state write below it. On a
+    cluster the setting must point at storage every executor can reach, and
+    a missing setting is an error. Only a ``local[...]`` session, whose one
+    machine is the whole cluster, gets a fresh folder of its own when unset.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
