@@ -71,11 +71,10 @@ def ngrams(toks: Column, n: int) -> Column:
 
 def ngrams_by_order(toks: Column, lo: int, hi: int) -> Column:
     """Array of ``struct(n, position, gram)`` for every order from ``lo`` to ``hi``."""
-    parts = []
-    for n in range(lo, hi + 1):
-        g = ngrams(toks, n)
-        parts.append(F.transform(g, lambda gram, i, n=n: F.struct(F.lit(n).alias("n"), i.alias("position"),
-                                                                  gram.alias("gram"))))
+    def tagger(n: int):
+        return lambda gram, i: F.struct(F.lit(n).alias("n"), i.alias("position"), gram.alias("gram"))
+
+    parts = [F.transform(ngrams(toks, n), tagger(n)) for n in range(lo, hi + 1)]
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

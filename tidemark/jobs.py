@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import articles as A
 from tidemark.plans import bars as B
+from tidemark.plans import features as F_
 from tidemark.plans import posts as P
 from tidemark.plans import reports as R
 from tidemark.session import scratch_path
@@ -138,3 +139,69 @@ def engagement_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_posts(spark: SparkSession, folder: str) -> DataFrame:
     return R.export_posts(_messages(spark, folder), out=scratch_path(spark, "post-export"))
+
+
+# --- text features -----------------------------------------------------------
+
+def _bars_text(spark: SparkSession, folder: str) -> DataFrame:
+    return P.posts_by_bar(_posts(spark, folder), _spine(spark, folder))
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.clean_text(_posts(spark, folder))
+
+
+def clean_text_keep_case(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.clean_text(_posts(spark, folder), keep_case=True)
+
+
+def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.tokenize_words(_posts(spark, folder))
+
+
+def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.remove_stop_words(_posts(spark, folder))
+
+
+def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.word_ngrams(_posts(spark, folder))
+
+
+def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.hashed_tf(_bars_text(spark, folder))
+
+
+def tfidf_l2(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.tfidf_l2(_bars_text(spark, folder))
+
+
+def vocabulary_tf(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.vocabulary_tf(_bars_text(spark, folder))
+
+
+def idf_min_doc_freq(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.idf_min_doc_freq(_bars_text(spark, folder))
+
+
+def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.minmax_scale(_bars_text(spark, folder))
+
+
+def standard_scale_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.standard_scale_counts(_bars_text(spark, folder))
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.assemble_features(_bars_text(spark, folder), out=scratch_path(spark, "post-features"))
+
+
+def post_features(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.post_features(_bars_text(spark, folder), out=scratch_path(spark, "post-features"))
+
+
+def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.vocabulary_features(_bars_text(spark, folder))
+
+
+def article_features(spark: SparkSession, folder: str) -> DataFrame:
+    return F_.article_features(articles_by_bar(spark, folder))
