@@ -38,7 +38,7 @@ def test_tfidf_worked_case(spark):
     docs = spark.createDataFrame([(1, "aa bb"), (2, "aa")], "date_col int, text string")
     grams = X.doc_grams(docs, ["date_col"], "text", 1, 1, stop_words=[])
     tf = X.hashed_tf(grams, ["date_col"], 1_000_000)
-    out = X.tfidf_l2(tf, ["date_col"], docs.agg(F.count(F.lit(1)).cast("double").alias("N")))
+    out = X.tfidf_l2(tf, ["date_col"], docs.agg(F.count(F.lit(1)).cast("double").alias("n_docs")))
     vals = {}
     for r in out.collect():
         vals.setdefault(r.date_col, []).append(abs(r.value))

@@ -16,7 +16,8 @@ from tidemark.plans import bars as B
 from tidemark.plans import features as F_
 from tidemark.plans import posts as P
 from tidemark.plans import reports as R
-from tidemark.session import scratch_path
+from tidemark.plans import scores as S
+from tidemark.session import scratch_path, shared_dir
 from tidemark.sources.tables import read_table
 
 
@@ -144,7 +145,9 @@ def export_posts(spark: SparkSession, folder: str) -> DataFrame:
 # --- text features -----------------------------------------------------------
 
 def _bars_text(spark: SparkSession, folder: str) -> DataFrame:
-    return P.posts_by_bar(_posts(spark, folder), _spine(spark, folder))
+    """Per-bar post text, checkpointed to the shared folder because every text job reads it several times."""
+    shared_dir(spark)
+    return P.posts_by_bar(_posts(spark, folder), _spine(spark, folder)).checkpoint()
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,4 +207,43 @@ def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_features(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.article_features(articles_by_bar(spark, folder))
+    shared_dir(spark)
+    return F_.article_features(articles_by_bar(spark, folder).checkpoint())
+
+
+# --- outside scores and the stacking set --------------------------------------
+
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "bar_scores")
+
+
+def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return S.attach_scores(_scores(spark, folder), _spine(spark, folder))
+
+
+def warmup_mse(spark: SparkSession, folder: str) -> DataFrame:
+    return S.warmup_mse(S.attach_scores(_scores(spark, folder), _spine(spark, folder)))
+
+
+def stacking_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stacking_dataset(_scores(spark, folder), _spine(spark, folder),
+                              out=scratch_path(spark, "stacking-scalers"))
+
+
+def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
+    return S.contiguous_folds(_scores(spark, folder), _spine(spark, folder))
+
+
+def minmax_inverse(spark: SparkSession, folder: str) -> DataFrame:
+    rows = S.stacking_rows(_scores(spark, folder), _spine(spark, folder))
+    scalers = S.stack_scalers(rows)
+    scaled = S.scale_by(rows, scalers)
+    return S.minmax_inverse(scaled, scalers)
+
+
+def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return S.forecast_comparison(_scores(spark, folder), _spine(spark, folder))
+
+
+def bar_features(spark: SparkSession, folder: str) -> DataFrame:
+    return S.bar_features(_bars(spark, folder), out=scratch_path(spark, "bar-scalers"))

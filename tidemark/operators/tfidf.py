@@ -55,10 +55,10 @@ def hashed_tf(grams: DataFrame, keys: Sequence[str], n_features: int = N_FEATURE
 
 
 def smooth_idf(doc_freq: DataFrame, n_docs: DataFrame, key: str) -> DataFrame:
-    """``ln((1 + N) / (1 + df)) + 1`` per ``key``; ``n_docs`` is a one-row table with column ``N``."""
+    """``ln((1 + N) / (1 + df)) + 1`` per ``key``; ``n_docs`` is a one-row table with column ``n_docs``."""
     joined = doc_freq.withColumn("__one", F.lit(1)).join(
         F.broadcast(n_docs.withColumn("__one", F.lit(1))), "__one").drop("__one")
-    return joined.select(key, (F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
+    return joined.select(key, (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
 
 def tfidf_l2(tf: DataFrame, keys: Sequence[str], n_docs: DataFrame, doc_weight: str | None = None) -> DataFrame:
@@ -107,6 +107,6 @@ def idf_min_doc_freq(vtf: DataFrame, keys: Sequence[str], n_docs: DataFrame, min
     df = vtf.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("df"))
     df = df.withColumn("__one", F.lit(1)).join(F.broadcast(n_docs.withColumn("__one", F.lit(1))), "__one")
     idf = df.select("n", "gram", F.when(F.col("df") < min_doc_freq, F.lit(0.0))
-                    .otherwise(F.log((F.col("N") + 1.0) / (F.col("df") + 1.0))).alias("idf"))
+                    .otherwise(F.log((F.col("n_docs") + 1.0) / (F.col("df") + 1.0))).alias("idf"))
     return (vtf.join(F.broadcast(idf), ["n", "gram"], "inner")
             .select(*keys, "n", "gram", "rank", (F.col("count") * F.col("idf")).alias("value")))

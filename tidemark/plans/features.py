@@ -60,8 +60,8 @@ def word_ngrams(posts: DataFrame, lo: int = 1, hi: int = 4, stop_words=None) ->
 # --- per-bar post documents ------------------------------------------------------
 
 def bar_count(bars_text: DataFrame) -> DataFrame:
-    """One-row table ``N``: the number of bar documents, bars without grams included."""
-    return _one_row(bars_text, F.count(F.lit(1)).cast("double"), "N")
+    """One-row table ``n_docs``: the number of bar documents, bars without grams included."""
+    return _one_row(bars_text, F.count(F.lit(1)).cast("double"), "n_docs")
 
 
 def hashed_tf(bars_text: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
@@ -159,8 +159,10 @@ def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataF
 
     Each article is cleaned and hashed once; the IDF counts bars (a bar with
     no article is an empty document), so an article's buckets weigh as many
-    documents as the bars it covers. The scaled age sits at index
-    ``n_features``; bars without an article have only a NULL age row.
+    documents as the bars it covers. The article's vector is packed once as
+    sorted ``indices`` / ``values`` arrays (at most ``n_features`` entries)
+    and shared by every bar it covers, with the scaled age appended at index
+    ``n_features``. Bars without an article keep an empty vector and a NULL age.
     """
     covered = by_bar.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
         F.count(F.lit(1)).alias("bars"))
@@ -169,10 +171,16 @@ def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataF
     grams = X.doc_grams(arts, ["article_id"], "ws_content", *ARTICLE_ORDERS)
     tf = X.hashed_tf(grams, ["article_id"], n_features).join(covered, "article_id", "inner")
     vectors = X.tfidf_l2(tf, ["article_id"], bar_count(by_bar), doc_weight="bars")
-    per_bar = (by_bar.select("date_col", "article_id").join(vectors, "article_id", "inner")
-               .select("date_col", F.col("bucket").alias("index"), "value"))
-    age = minmax_scale(by_bar.where(F.col("time_since_col").isNotNull()), "time_since_col").select(
-        "date_col", F.lit(n_features).alias("index"), F.col("scaled").alias("value"))
-    labels = by_bar.select("date_col", F.col("stock_price_col").alias("label"))
-    return (per_bar.unionByName(age).join(labels, "date_col", "inner")
-            .select("date_col", F.col("index").cast("int"), "value", "label"))
+    packed = vectors.groupBy("article_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("bucket").alias("i"), F.col("value").alias("v")))).alias("__e"))
+    age = minmax_scale(by_bar.where(F.col("time_since_col").isNotNull()), "time_since_col").withColumnRenamed(
+        "scaled", "age_scaled")
+    rows = (by_bar.select("date_col", "article_id", F.col("stock_price_col").alias("label"))
+            .join(packed, "article_id", "left").join(age, "date_col", "left"))
+    entries = F.coalesce(F.col("__e"), F.array().cast("array<struct<i:int,v:double>>"))
+    with_age = F.when(F.col("age_scaled").isNotNull(), F.array_append(
+        entries, F.struct(F.lit(n_features).alias("i"), F.col("age_scaled").alias("v")))).otherwise(entries)
+    return rows.select("date_col", "article_id", F.lit(n_features + 1).alias("size"),
+                       F.transform(with_age, lambda e: e["i"]).alias("indices"),
+                       F.transform(with_age, lambda e: e["v"]).alias("values"),
+                       "age_scaled", "label")

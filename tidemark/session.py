@@ -22,10 +22,13 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tidemark", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "tidemark", driver_memory: str = "16g",
+                  extra: dict | None = None) -> SparkSession:
+    """A session with this package's settings; in local mode the driver heap is the executors' heap."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
