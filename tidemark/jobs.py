@@ -19,6 +19,8 @@ from tidemark.plans import reports as R
 from tidemark.plans import scores as S
 from tidemark.session import scratch_path, shared_dir
 from tidemark.sources.tables import read_table
+from tidemark.streaming import envelopes as E
+from tidemark.streaming import ingest as IN
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,3 +249,88 @@ def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_features(spark: SparkSession, folder: str) -> DataFrame:
     return S.bar_features(_bars(spark, folder), out=scratch_path(spark, "bar-scalers"))
+
+
+# --- the delivered message stream ---------------------------------------------
+# The envelope table is one file among the landed tables, so stream readers
+# watch the table folder and take only files with the table's name; a landing
+# folder of envelope files uses the default "*.parquet".
+
+ENVELOPE_FILES = "stream_envelopes.parquet"
+
+
+def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stream_envelopes")
+
+
+def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.decode_stream(spark, folder, scratch_path(spark, "decoded"), glob=ENVELOPE_FILES)
+
+
+def reject_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "ingest")
+    IN.run_ingest(spark, folder, out, glob=ENVELOPE_FILES)
+    return IN.ingest_tables(spark, out)["rejects"].select("message_id", "publish_time", "data", "reason")
+
+
+def drop_control_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return E.drop_control_messages(_envelopes(spark, folder))
+
+
+def normalize_created_at(spark: SparkSession, folder: str) -> DataFrame:
+    return E.normalize_created_at(_envelopes(spark, folder))
+
+
+def flatten_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return E.flatten_coordinates(_envelopes(spark, folder))
+
+
+def drop_denied_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return E.drop_denied_fields(_envelopes(spark, folder))
+
+
+def prune_empty_values(spark: SparkSession, folder: str) -> DataFrame:
+    return E.prune_empty_values(_envelopes(spark, folder))
+
+
+def clean_records(spark: SparkSession, folder: str) -> DataFrame:
+    return E.clean_records(_envelopes(spark, folder))
+
+
+def stream_track(spark: SparkSession, folder: str) -> DataFrame:
+    return E.stream_track(_envelopes(spark, folder))
+
+
+def stream_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return E.stream_sample(_envelopes(spark, folder))
+
+
+def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
+    messages = read_table(spark, folder, "tweet_messages")
+    return E.publish_envelopes(messages, scratch_path(spark, "published"))
+
+
+def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "ingest")
+    IN.run_ingest(spark, folder, out, glob=ENVELOPE_FILES)
+    return IN.ingest_tables(spark, out)["posts"].drop("batch")
+
+
+def stream_append_restart(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "ingest")
+    IN.run_ingest(spark, folder, out, glob=ENVELOPE_FILES)
+    return IN.stored_posts(spark, out)
+
+
+def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "ingest")
+    IN.run_ingest(spark, folder, out, glob=ENVELOPE_FILES)
+    return IN.stream_counts(spark, out, folder, glob=ENVELOPE_FILES)
+
+
+def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.dedupe_stream(spark, folder, scratch_path(spark, "deduped"), glob=ENVELOPE_FILES)
+
+
+def posts_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.posts_per_minute(spark, folder, scratch_path(spark, "posts-per-minute"), glob=ENVELOPE_FILES)
