@@ -10,15 +10,18 @@ stream sinks) write below a fresh folder inside ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import articles as A
 from tidemark.plans import bars as B
+from tidemark.operators import tfidf as X
 from tidemark.plans import features as F_
+from tidemark.plans import models as M
 from tidemark.plans import posts as P
 from tidemark.plans import reports as R
 from tidemark.plans import scores as S
 from tidemark.session import scratch_path, shared_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, write_table
 from tidemark.streaming import envelopes as E
 from tidemark.streaming import ingest as IN
 
@@ -334,3 +337,100 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def posts_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     return IN.posts_per_minute(spark, folder, scratch_path(spark, "posts-per-minute"), glob=ENVELOPE_FILES)
+
+
+# --- source models ------------------------------------------------------------------
+# Each source model is fitted below a fresh folder of the shared folder, where
+# its label scaler, the saved model, its test predictions and losses stay.
+
+SOURCE_KEYS = {"bars": ["symbol"], "posts": ["series"], "articles": ["series"]}
+
+
+def _source_rows(spark: SparkSession, folder: str, name: str, out: str) -> DataFrame:
+    if name == "bars":
+        wide, feats = S.bar_features_wide(_bars(spark, folder), out=f"{out}/bar_features")
+        return M.bar_model_rows(wide, feats)
+    if name == "posts":
+        feature_rows = F_.assemble_features(_bars_text(spark, folder), out=f"{out}/post_features")
+        return M.post_model_rows(feature_rows, X.N_FEATURES + 1)
+    shared_dir(spark)
+    feats = F_.article_features(articles_by_bar(spark, folder).checkpoint())
+    return M.article_model_rows(feats)
+
+
+def _fit_source(spark: SparkSession, folder: str, name: str, out: str) -> tuple[DataFrame, list[dict]]:
+    """Fit one source model, write its test predictions and warm-up loss, and return the predictions."""
+    keys = SOURCE_KEYS[name]
+    rows = _source_rows(spark, folder, name, out)
+    preds, candidates = M.fit_series(rows, keys, out, name)
+    write_table(preds, f"{out}/{name}_test_predictions")
+    preds = spark.read.parquet(f"{out}/{name}_test_predictions")
+    loss = M.warmup_loss(preds, keys)
+    write_table(loss, f"{out}/{name}_test_loss")
+    M.log_test_loss(spark.read.parquet(f"{out}/{name}_test_loss"), f"fit_{name}_model")
+    return preds, candidates
+
+
+def fit_bar_model(spark: SparkSession, folder: str) -> DataFrame:
+    preds, _ = _fit_source(spark, folder, "bars", scratch_path(spark, "bar-model"))
+    return preds.select("symbol", "date_col", "pred", "price")
+
+
+def fit_post_model(spark: SparkSession, folder: str) -> DataFrame:
+    preds, _ = _fit_source(spark, folder, "posts", scratch_path(spark, "post-model"))
+    return preds.select("date_col", "pred", "price")
+
+
+def fit_article_model(spark: SparkSession, folder: str) -> DataFrame:
+    preds, _ = _fit_source(spark, folder, "articles", scratch_path(spark, "article-model"))
+    return preds.select("date_col", "pred", "price")
+
+
+def select_on_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate setting of the three source models with its validation loss and the chosen one."""
+    out = scratch_path(spark, "source-models")
+    table = []
+    for name, keys in SOURCE_KEYS.items():
+        _, candidates = _fit_source(spark, folder, name, f"{out}/{name}")
+        table += [(name, "/".join(str(c[k]) for k in keys), float(c["reg_param"]), float(c["val_mse"]), c["chosen"])
+                  for c in candidates]
+    return spark.createDataFrame(table, "model string, series string, reg_param double, val_mse double, "
+                                        "chosen boolean")
+
+
+def score_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the three source models, then score every bar that has features with the saved models."""
+    out = scratch_path(spark, "source-models")
+    scored = []
+    for name, keys in SOURCE_KEYS.items():
+        _fit_source(spark, folder, name, f"{out}/{name}")
+        rows = _source_rows(spark, folder, name, f"{out}/{name}/rescore")
+        scored.append(M.score_saved(rows, keys, f"{out}/{name}", name).select(
+            F.lit(name).alias("model"), "date_col", "pred"))
+    result = scored[0].unionByName(scored[1]).unionByName(scored[2])
+    write_table(result, f"{out}/predictions", partition_by=["model"])
+    return spark.read.parquet(f"{out}/predictions").select("model", "date_col", "pred")
+
+
+# --- stacked models -------------------------------------------------------------------
+
+def _stack(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    shared_dir(spark)
+    stack = S.stacking_dataset(_scores(spark, folder), _spine(spark, folder)).checkpoint()
+    return M.stack_grid_search(stack, kind, out=scratch_path(spark, f"stack-{kind}"))
+
+
+def stack_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return _stack(spark, folder, "decision_tree")
+
+
+def stack_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _stack(spark, folder, "random_forest")
+
+
+def stack_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _stack(spark, folder, "boosted_trees")
+
+
+def stack_robust_linear(spark: SparkSession, folder: str) -> DataFrame:
+    return _stack(spark, folder, "robust_linear")

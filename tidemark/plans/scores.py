@@ -157,12 +157,12 @@ def bar_features_wide(bars: DataFrame, out: str | None = None) -> tuple[DataFram
     scalers = bar_scalers(rows, cols)
     if out:
         write_table(scalers, f"{out}/scalers")
-    scaled = rows.join(scalers, "symbol", "inner")
+    scaled = rows.join(scalers, "symbol", "inner").withColumn("price_raw", F.col("stock_price_col").cast("double"))
     for c in cols:
         span = F.col(f"{c}_max") - F.col(f"{c}_min")
         scaled = scaled.withColumn(c, F.when(span == 0, F.lit(0.0)).otherwise(
             (F.col(c).cast("double") - F.col(f"{c}_min")) / span))
-    return scaled.select("symbol", "date_col", "row_index", "is_train", *cols), feats
+    return scaled.select("symbol", "date_col", "row_index", "is_train", *cols, "price_raw"), feats
 
 
 def bar_features(bars: DataFrame, out: str | None = None) -> DataFrame:
