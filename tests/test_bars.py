@@ -36,3 +36,12 @@ def test_split_counts(spark):
     # 8 bars, the last has no target: 7 clean bars give 5 train and 2 test.
     assert [r.is_train for r in split] == [True] * 5 + [False] * 2
     assert [r.row_index for r in split] == list(range(7))
+
+
+def test_next_bar_crosses_days_with_first_bar(spark):
+    # The last bar of a day takes the next day's first price, not its second.
+    rows = [("A", "20181211", "15:58", 1.0), ("A", "20181211", "15:59", 2.0),
+            ("A", "20181212", "09:30", 3.0), ("A", "20181212", "09:31", 4.0), ("A", "20181212", "09:32", 5.0)]
+    df = spark.createDataFrame(rows, "symbol string, date string, minute string, average double")
+    got = [(r.average, r.stock_price_col) for r in B.clean_bars(df).orderBy("date_col").collect()]
+    assert got == [(1.0, 2.0), (2.0, 3.0), (3.0, 4.0), (4.0, 5.0)]

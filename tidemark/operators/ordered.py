@@ -57,12 +57,12 @@ def carry_last(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order
              .rowsBetween(UNBOUNDED, end))
     local = df.select("*", *[F.last(c, ignorenulls=True).over(inner).alias(f"__loc_{c}") for c in columns])
 
-    # The bucket's last non-null value of each column is the carried value at
-    # its last row in walk order (plus that row's own value when the frame
-    # excludes it): one max_by per bucket instead of one per column.
+    # The bucket's last non-null value of each column, in walk order, is its
+    # last row's own value, or the value carried to that row when its own is
+    # null: one max_by per bucket instead of one per column.
     rank = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if reverse else F.max_by
-    ends = F.struct(*[F.coalesce(F.col(f"__loc_{c}"), F.col(c)).alias(c) for c in columns])
+    ends = F.struct(*[F.coalesce(F.col(c), F.col(f"__loc_{c}")).alias(c) for c in columns])
     summary = local.groupBy(*keys, bucket).agg(pick(ends, rank).alias("__end"))
     bucket_order = F.col(bucket).desc_nulls_last() if reverse else F.col(bucket).asc_nulls_first()
     outer = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(UNBOUNDED, -1)
