@@ -36,6 +36,7 @@ from tidemark.llm.shingles import mix, shingle_sets
 from tidemark.sources.tables import read_table
 
 BLOCK_DOCS = 256
+FILTER_BITS = 1 << 26
 EMPTY_BIN = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -83,15 +84,25 @@ def _described(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, widt
             ], names=["doc_id", "n_shingles", "mark", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+def member_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for each remainder of ``doc_id`` that occurs: eight megabytes, however many ids there are."""
+    place = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for bucket, part in rows.collect():
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(bytes(part), dtype=np.uint8)
+    return bits
+
+
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int, bits) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the documents whose bit is set; few others pass, and the join that follows drops them."""
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for at in range(0, len(texts), 500):
-            rows = batch.slice(at, 500)
-            sets = [s.tobytes() for s in shingle_sets(texts[at:at + 500], shingle)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("family"), rows.column("blocks"), rows.column("doc_id"), pa.array(sets, pa.binary())],
-                names=["family", "blocks", "doc_id", "items"])
+        place = np.mod(batch.column("doc_id").fill_null(0).to_numpy(), FILTER_BITS)
+        rows = batch.filter(pa.array((bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+        for at in range(0, len(rows), 500):
+            part = rows.slice(at, 500)
+            sets = [s.tobytes() for s in shingle_sets(part.column("text").to_pylist(), shingle)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "items"])
 
 
 def linked(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: int, same_block: bool) -> list[tuple[int, int]]:
@@ -148,8 +159,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, bands:
 
     sized = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     members = families.join(sized, "family").select(F.col("node").alias("doc_id"), "family", "blocks")
-    items = texts.join(members, "doc_id").mapInArrow(
-        lambda batches: _sets(batches, shingle), "family long, blocks int, doc_id long, items binary")
+    bits = docs.sparkSession.sparkContext.broadcast(member_bits(members))
+    items = texts.mapInArrow(lambda batches: _sets(batches, shingle, bits), "doc_id long, items binary").join(members, "doc_id")
     # A row goes to every pair of blocks that has its own block on one side.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = items.withColumn("side", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
