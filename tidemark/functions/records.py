@@ -1,163 +1,162 @@
-"""Cleanup of raw post messages, whose JSON has no fixed schema.
+"""Cleanup of nested post messages with column expressions made from their schema.
 
-A message is an open-ended nested object, so the cleanup is a short
-recursive walk over the parsed value. It runs inside a pandas UDF: Spark
-partitions the messages and ships them to Python in Arrow batches; the walk
-itself only touches one message at a time.
+Messages are open-ended JSON objects. One aggregate derives the schema that
+covers all of them; from it these functions build an expression that writes
+each message anew, key by key, so no message leaves the JVM. Numbers keep their
+value and keys their names; the order of keys and the spacing do not matter.
 
-Rules for each object entry, first match wins:
+For each entry of an object the first fitting rule decides:
 
-1. ``coordinates`` holding a list becomes the flat list of its numbers (zeros kept);
-2. a non-empty ``created_at`` is rewritten from ``Wed Dec 12 14:30:59 +0000 2018``
-   to ``2018-12-12 14:30:59+00:00``;
-3. denied keys are removed (see :data:`DENIED_KEYS` and :data:`DENIED_PARTS`);
-4. ``false`` is kept;
-5. null, 0, '', [] and {} are removed; anything else is cleaned recursively.
+1. ``coordinates`` holding a list becomes the flat list of its numbers;
+2. a ``created_at`` with a value is rewritten to the standard time layout;
+3. unwanted keys go (:data:`DENIED_KEYS`, :data:`DENIED_PARTS`);
+4. null, 0, '', [] and {} go, ``false`` stays, anything else is cleaned in turn.
 
-Object values are tested before they are cleaned; list items are cleaned
-first and then dropped when empty, zero, false or null.
+List items are cleaned first and go when they are, or have become, empty,
+zero, false or null.
 """
 
 from __future__ import annotations
 
 import json
-import re
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+from tidemark.functions.timeparse import normalized_created_at
 
 # Keys removed wherever they appear, by exact name.
 DENIED_KEYS = {"", "video_info", "scopes", "withheld_in_countries", "is_quote_status"}
 # Keys removed wherever they appear, when the name contains one of these.
 DENIED_PARTS = ("source_user_id", "quoted_status", "display_text_range", "extended_tweet", "media")
-
-MONTH_NUMBERS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6,
-                 "Jul": 7, "Aug": 8, "Sep": 9, "Oct": 10, "Nov": 11, "Dec": 12}
-STREAM_TIME = re.compile(r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{1,2}) (\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2}) (\d{4})$")
-
-
-def normalize_time_text(value):
-    """Stream-form time text to ``yyyy-MM-dd HH:mm:ss±HH:MM``; other values unchanged."""
-    if not isinstance(value, str):
-        return value
-    m = STREAM_TIME.match(value.strip())
-    if not m or m.group(1).title() not in MONTH_NUMBERS:
-        return value
-    mon, day, clock, sign, oh, om, year = m.groups()
-    return f"{year}-{MONTH_NUMBERS[mon.title()]:02d}-{int(day):02d} {clock}{sign}{oh}:{om}"
-
-
-def flatten_values(value):
-    """All non-list values of a nested list, in document order."""
-    out = []
-    stack = [iter([value])]
-    while stack:
-        try:
-            item = next(stack[-1])
-        except StopIteration:
-            stack.pop()
-            continue
-        if isinstance(item, list):
-            stack.append(iter(item))
-        else:
-            out.append(item)
-    return out
+EMPTY = ("null", "0", "0.0", "-0.0", '""', "[]", "{}")  # as JSON text
+NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def is_denied(key: str) -> bool:
     return key in DENIED_KEYS or any(part in key for part in DENIED_PARTS)
 
 
-def _empty(v) -> bool:
-    if v is False:
-        return False
-    return v is None or v == 0 or v == "" or v == [] or v == {}
-
-
-def clean_value(value, flatten: bool = True, times: bool = True, deny: bool = True, prune: bool = True):
-    """Apply the enabled cleanup rules to a parsed JSON value."""
-    if isinstance(value, dict):
-        out = {}
-        for k, v in value.items():
-            if flatten and k == "coordinates" and isinstance(v, list):
-                out[k] = flatten_values(v)
-            elif times and k == "created_at" and v:
-                out[k] = normalize_time_text(v)
-            elif deny and is_denied(k):
-                continue
-            elif v is False:
-                out[k] = v
-            elif prune and _empty(v):
-                continue
-            else:
-                out[k] = clean_value(v, flatten, times, deny, prune)
-        return out
-    if isinstance(value, list):
-        items = [clean_value(x, flatten, times, deny, prune) for x in value]
-        if not prune:
-            return items
-        return [x for x in items if x is not False and not _empty(x)]
-    return value
-
-
-def key_paths(value, prefix: str = "") -> set[str]:
-    """Dot-joined key paths of every object entry, list positions omitted."""
-    paths: set[str] = set()
-    if isinstance(value, dict):
-        for k, v in value.items():
-            p = f"{prefix}.{k}" if prefix else k
-            paths.add(p)
-            paths |= key_paths(v, p)
-    elif isinstance(value, list):
-        for x in value:
-            paths |= key_paths(x, prefix)
-    return paths
-
-
-def _parse(text):
-    try:
-        return json.loads(text)
-    except (TypeError, ValueError):
-        return None
-
-
-def _clean_series(texts: pd.Series, **rules) -> pd.Series:
-    out = []
-    for t in texts:
-        v = _parse(t)
-        out.append(None if v is None else json.dumps(clean_value(v, **rules), ensure_ascii=False))
-    return pd.Series(out, dtype=object)
-
-
-@F.pandas_udf(StringType())
-def clean_record_udf(texts: pd.Series) -> pd.Series:
-    return _clean_series(texts)
-
-
-@F.pandas_udf(StringType())
-def prune_record_udf(texts: pd.Series) -> pd.Series:
-    return _clean_series(texts, flatten=False, times=False, deny=False, prune=True)
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def remaining_paths_udf(texts: pd.Series) -> pd.Series:
-    out = []
-    for t in texts:
-        v = _parse(t)
-        if v is None:
-            out.append(None)
-            continue
-        kept = clean_value(v, flatten=True, times=True, deny=True, prune=False)
-        out.append(sorted(key_paths(kept)))
-    return pd.Series(out, dtype=object)
+def message_schema(messages: DataFrame, column: str = "message") -> DataType:
+    """The type that covers the VARIANT values of ``column``, objects beside plain values included."""
+    return _covering(messages.select(F.col(column).alias("v")))
+
+
+def _covering(values: DataFrame) -> DataType:
+    found = values.agg(F.schema_of_variant_agg("v")).first()[0]
+    return _resolved(values, DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
+
+
+def _resolved(values: DataFrame, kind: DataType) -> DataType:
+    """``kind`` with the type of the objects wherever objects and other values share a place."""
+    if "variant" not in kind.simpleString():
+        return kind
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _resolved(values.select(_get(F.col("v"), _inner("$", f.name)).alias("v")), f.dataType))
+                           for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_resolved(values.select(F.explode(_get(F.col("v"), "$", "array<variant>")).alias("v")), kind.elementType))
+    objects = _covering(values.where(F.to_json("v").startswith("{")))
+    return objects if isinstance(objects, StructType) else kind
+
+
+def _inner(path: str, key: str) -> str:
+    return path + "[" + (f'"{key}"' if "'" in key else f"'{key}'") + "]"
+
 
+def _get(root: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(root, path, kind)
 
-@F.pandas_udf(StringType())
-def flatten_coordinates_udf(texts: pd.Series) -> pd.Series:
-    return _clean_series(texts, flatten=True, times=False, deny=False, prune=False)
 
+def _is_list(raw: Column) -> Column:
+    return F.coalesce(raw.startswith("["), F.lit(False))
 
-def clean_record(json_text: Column) -> Column:
-    return clean_record_udf(json_text)
+
+def flat_numbers(raw: Column) -> Column:
+    """The numbers of a JSON list at every depth, in order, as an array of their texts."""
+    return F.regexp_extract_all(raw, F.lit(NUMBER), F.lit(0))
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def cleaned(message: Column, schema: DataType, rewrite: bool = True) -> Column:
+    """JSON text of a message without empty values; ``rewrite`` also applies rules 1 to 3."""
+    return once(message, lambda root: once(F.to_json(root), lambda raw: _cleaned(root, schema, "$", raw, rewrite)))
+
+
+def _cleaned(root: Column, schema: DataType, path: str, raw: Column, rewrite: bool) -> Column:
+    """The value at ``path``, whose JSON text is ``raw``."""
+    if isinstance(schema, ArrayType):
+        items = F.transform(_get(root, path, "array<variant>"), lambda x: once(
+            F.to_json(x), lambda text: _cleaned(x, schema.elementType, "$", text, rewrite)))
+        kept = F.filter(items, lambda x: x.isNotNull() & ~x.isin(*EMPTY, "false"))
+        return F.when(_is_list(raw), F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]"))).otherwise(raw)
+    if not isinstance(schema, StructType):
+        return raw
+
+    def entry(key: str, kind: DataType) -> Column:
+        place = _inner(path, key)
+        return once(F.to_json(_get(root, place)), lambda value: ruled(key, kind, place, value))
+
+    def ruled(key: str, kind: DataType, place: str, value: Column) -> Column:
+        name = json.dumps(key, ensure_ascii=False) + ":"
+        filled = value.isNotNull() & ~value.isin(*EMPTY)
+        out = F.when(filled, F.concat(F.lit(name), _cleaned(root, kind, place, value, rewrite)))
+        if rewrite and key == "coordinates":
+            out = F.when(_is_list(value), F.concat(F.lit(name + "["), F.array_join(flat_numbers(value), ","), F.lit("]"))).otherwise(out)
+        if rewrite and key == "created_at":
+            text = _get(root, place, "string")
+            moved = normalized_created_at(text)
+            out = F.when(filled & value.startswith('"') & (moved != text), F.concat(F.lit(name + '"'), moved, F.lit('"'))).otherwise(out)
+        return out
+
+    entries = [entry(f.name, f.dataType) for f in schema.fields if not (rewrite and is_denied(f.name))]
+    body = F.concat(F.lit("{"), F.concat_ws(",", *entries) if entries else F.lit(""), F.lit("}"))
+    return F.when(raw.startswith("{"), body).otherwise(raw)
+
+
+def remaining_paths(root: Column, schema: DataType, path: str = "$", prefix: str = "") -> Column:
+    """Dot-joined key paths that stay once unwanted keys are gone; list positions are left out."""
+    none = F.array().cast("array<string>")
+    if isinstance(schema, ArrayType):
+        inner = F.transform(_get(root, path, "array<variant>"), lambda x: remaining_paths(x, schema.elementType, "$", prefix))
+        return F.coalesce(F.flatten(inner), none)
+    if not isinstance(schema, StructType):
+        return none
+    found = [none]
+    for field in schema.fields:
+        if is_denied(field.name):
+            continue
+        place, name = _inner(path, field.name), f"{prefix}.{field.name}" if prefix else field.name
+        found.append(F.when(_get(root, place).isNotNull(), F.array(F.lit(name))).otherwise(none))
+        if isinstance(field.dataType, (StructType, ArrayType)):
+            found.append(remaining_paths(root, field.dataType, place, name))
+    return F.flatten(F.array(*found))
+
+
+def has_coordinate_list(root: Column, schema: DataType, path: str = "$") -> Column:
+    """Whether a ``coordinates`` key holds a list at any depth."""
+    if isinstance(schema, ArrayType):
+        return F.coalesce(F.exists(_get(root, path, "array<variant>"), lambda x: has_coordinate_list(x, schema.elementType)), F.lit(False))
+    if not isinstance(schema, StructType):
+        return F.lit(False)
+    found = []
+    for field in schema.fields:
+        place = _inner(path, field.name)
+        if field.name == "coordinates":
+            found.append(_is_list(F.to_json(_get(root, place))))
+        if isinstance(field.dataType, (StructType, ArrayType)):
+            found.append(has_coordinate_list(root, field.dataType, place))
+    return reduce(lambda a, b: a | b, found, F.lit(False))
+
+
+def coordinate_list(root: Column, path: str) -> Column:
+    """The flattened list at ``path`` as numbers; null when there is none."""
+    raw = F.to_json(_get(root, path))
+    return F.when(_is_list(raw), flat_numbers(raw).cast("array<double>"))

@@ -30,6 +30,12 @@ def _bars(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "minute_bars")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a job's table and return it as stored."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _spine(spark: SparkSession, folder: str) -> DataFrame:
     return B.price_spine(_bars(spark, folder))
 
@@ -110,7 +116,7 @@ def asof_forward_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_by_bar(spark: SparkSession, folder: str) -> DataFrame:
-    return P.posts_by_bar(_posts(spark, folder), _spine(spark, folder))
+    return _stored(P.posts_by_bar(_posts(spark, folder), _spine(spark, folder)), scratch_path(spark, "posts-by-bar"))
 
 
 def articles_by_bar(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +219,8 @@ def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_features(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    return F_.article_features(articles_by_bar(spark, folder).checkpoint())
+    features = F_.article_features(articles_by_bar(spark, folder).checkpoint())
+    return _stored(features, scratch_path(spark, "article-features"))
 
 
 # --- outside scores and the stacking set --------------------------------------
@@ -398,13 +405,15 @@ def select_on_validation(spark: SparkSession, folder: str) -> DataFrame:
                                         "chosen boolean")
 
 
-def score_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the three source models, then score every bar that has features with the saved models."""
+def score_sources(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMBOL) -> DataFrame:
+    """Fit and save the three source models, then score every bar of ``symbol`` that has features with the saved models."""
     out = scratch_path(spark, "source-models")
     scored = []
     for name, keys in SOURCE_KEYS.items():
         _fit_source(spark, folder, name, f"{out}/{name}")
         rows = _source_rows(spark, folder, name, f"{out}/{name}/rescore")
+        if "symbol" in rows.columns:
+            rows = rows.where(F.col("symbol") == symbol)
         scored.append(M.score_saved(rows, keys, f"{out}/{name}", name).select(
             F.lit(name).alias("model"), "date_col", "pred"))
     result = scored[0].unionByName(scored[1]).unionByName(scored[2])

@@ -28,14 +28,14 @@ def distinct_posts(messages: DataFrame) -> DataFrame:
 
 def keyword_filter(messages: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
     """Posts whose lowercased text contains any lowercased term: id, text."""
-    return distinct_posts(messages.select("id", "text")).where(contains_any(F.col("text"), terms))
+    # Copies of a post are identical, so the filter can run at the scan and only matches are shuffled.
+    return distinct_posts(messages.select("id", "text").where(contains_any(F.col("text"), terms)))
 
 
 def top_reposted(messages: DataFrame, term: str = REPOST_TERM, k: int = 1000) -> DataFrame:
     """Per exact text and original author, the highest repost count among posts mentioning ``term``; top ``k``."""
-    posts = distinct_posts(messages.select("id", "text", "retweeted_status"))
-    grouped = (posts.where(contains_any(F.col("text"), [term]))
-               .groupBy(F.col("text"), F.col("retweeted_status.user.screen_name").alias("screen_name"))
+    posts = distinct_posts(messages.select("id", "text", "retweeted_status").where(contains_any(F.col("text"), [term])))
+    grouped = (posts.groupBy(F.col("text"), F.col("retweeted_status.user.screen_name").alias("screen_name"))
                .agg(F.max("retweeted_status.retweet_count").alias("max_retweets")))
     ranked = grouped.orderBy(F.col("max_retweets").desc_nulls_last(), F.col("text").asc_nulls_first(),
                              F.col("screen_name").asc_nulls_first()).limit(k)
@@ -44,8 +44,8 @@ def top_reposted(messages: DataFrame, term: str = REPOST_TERM, k: int = 1000) ->
 
 def latest_matching(messages: DataFrame, terms: Sequence[str] = TRACKED_TERMS, k: int = 1000) -> DataFrame:
     """The ``k`` newest posts mentioning any term, with repost count and author."""
-    posts = distinct_posts(messages.select("id", "created_at", "text", "retweeted_status", "user"))
-    matched = posts.where(contains_any(F.col("text"), terms)).withColumn(
+    posts = messages.select("id", "created_at", "text", "retweeted_status", "user").where(contains_any(F.col("text"), terms))
+    matched = distinct_posts(posts).withColumn(
         "__ts", wall_clock_time(F.col("created_at")))
     top = matched.orderBy(F.col("__ts").desc_nulls_last(), F.col("id").desc()).limit(k)
     return top.select("created_at", "text", "id",

@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -43,17 +43,24 @@ def decoded_bytes(data: Column) -> Column:
 
 def decode_json_text(data: Column) -> Column:
     """The message text: decoded bytes read as UTF-8, NULL when either step fails."""
-    raw = decoded_bytes(data)
-    text = raw.cast("string")
-    return F.when(raw.isNotNull() & F.is_valid_utf8(text), text)
+    return RC.once(decoded_bytes(data).cast("string"), lambda text: F.when(F.is_valid_utf8(text), text))
+
+
+def _only_object(text: Column) -> Column:
+    """The text as VARIANT if it is one complete JSON object, else NULL."""
+    # As the only item of a list, a text parses only if it is one complete value with nothing after it.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return RC.once(listed, lambda items: F.when(
+        text.rlike(r"^[ \t\r\n]*\{") & F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant")))
 
 
 def classify(envelopes: DataFrame) -> DataFrame:
     """Add ``json``, the parsed ``message`` (VARIANT) and ``kind`` to each delivery."""
     empty = F.col("data").isNull() | (F.col("data") == "")
-    staged = envelopes.withColumn("json", F.when(~empty, decode_json_text(F.col("data"))))
-    staged = staged.withColumn(
-        "message", F.when(F.ltrim(F.col("json")).startswith("{"), F.try_parse_json(F.col("json"))))
+    # Each step works on the one before through a one-item list, so that it runs once however often it is used.
+    text = RC.once(F.when(~empty, F.col("data")), decode_json_text)
+    staged = envelopes.withColumn("opened", RC.once(text, lambda t: F.struct(t.alias("json"), _only_object(t).alias("message"))))
+    staged = staged.select(*envelopes.columns, "opened.json", "opened.message")
 
     def has(key: str) -> Column:
         return F.try_variant_get(F.col("message"), f"$.{key}", "variant").isNotNull()
@@ -152,26 +159,26 @@ def publish_envelopes(messages: DataFrame, out: str, key: str = "id", rows_per_f
 def prune_empty_values(envelopes: DataFrame) -> DataFrame:
     """Each post with null, 0, '', [] and {} removed at any depth (false kept in objects)."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
-    return posts.select("id", RC.prune_record_udf(F.col("json")).alias("record"))
+    return posts.select("id", RC.cleaned(F.col("message"), RC.message_schema(posts), rewrite=False).alias("record"))
 
 
 def drop_denied_fields(envelopes: DataFrame) -> DataFrame:
     """Each post's remaining key paths after denied keys are removed at any depth."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
-    return posts.select("id", RC.remaining_paths_udf(F.col("json")).alias("paths"))
+    paths = RC.remaining_paths(F.col("message"), RC.message_schema(posts))
+    return posts.select("id", F.array_sort(F.array_distinct(paths)).alias("paths"))
 
 
 def flatten_coordinates(envelopes: DataFrame) -> DataFrame:
-    """Posts with a list-valued coordinates key: the flattened point and bounding box."""
+    """Posts with a list-valued coordinates key at any depth: the flattened point and bounding box."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
-    flat = posts.select("id", F.try_parse_json(RC.flatten_coordinates_udf(F.col("json"))).alias("__v"))
-    point = F.try_variant_get(F.col("__v"), "$.coordinates.coordinates", "array<double>")
-    box = F.try_variant_get(F.col("__v"), "$.place.bounding_box.coordinates", "array<double>")
-    out = flat.select("id", point.alias("point"), box.alias("box"))
-    return out.where(F.col("point").isNotNull() | F.col("box").isNotNull())
+    message = F.col("message")
+    return posts.where(RC.has_coordinate_list(message, RC.message_schema(posts))).select(
+        "id", RC.coordinate_list(message, "$.coordinates.coordinates").alias("point"),
+        RC.coordinate_list(message, "$.place.bounding_box.coordinates").alias("box"))
 
 
 def clean_records(envelopes: DataFrame) -> DataFrame:
     """Every post message with the full record cleanup applied, as JSON text."""
     posts = post_messages(envelopes)
-    return posts.select("message_id", "id", RC.clean_record(F.col("json")).alias("record"))
+    return posts.select("message_id", "id", RC.cleaned(F.col("message"), RC.message_schema(posts)).alias("record"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from tidemark.functions.records import clean_record
+from tidemark.functions.records import cleaned, message_schema
 from tidemark.functions.text import contains_any
 from tidemark.functions.timeparse import STREAM_RE, normalized_created_at
 from tidemark.streaming.envelopes import ENVELOPE_SCHEMA, REJECT_KINDS, classify, decode_envelopes, field
@@ -96,12 +96,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = fresh.persist()
     try:
         created = field("created_at", "string")
+        schema = message_schema(fresh.where(F.col("kind") == "post"))
         posts = fresh.where(F.col("kind") == "post").select(
             "message_id", field("id", "bigint").alias("id"),
             F.when(created.isNotNull() & (created != ""), normalized_created_at(created)).otherwise(created)
              .alias("created_at"),
             field("text", "string").alias("text"), field("lang", "string").alias("lang"),
-            "publish_time", clean_record(F.col("json")).alias("record"))
+            "publish_time", cleaned(F.col("message"), schema).alias("record"))
         _write_batch(posts, out, "posts", batch_id)
         rejected = fresh.where(F.col("kind").isin(*REJECT_KINDS)).select(
             "message_id", "publish_time", "data", F.col("kind").alias("reason"))
