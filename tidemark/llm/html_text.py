@@ -137,7 +137,9 @@ def main_text(page: str | None) -> str:
             named = 1000.0 if {"article", "main"} & set(path) else 1.0
             weights[section(path)] = weights.get(section(path), 0.0) + score * named * max(1, len(text) - linked)
     best = max(weights, key=weights.get)
-    return "\n\n".join(text for path, text, _ in found if path[:len(best)] == best)
+    # Outside an article element, menus can lie in containers just like the text's; their blocks are mostly links.
+    named = bool({"article", "main"} & set(best))
+    return "\n\n".join(text for path, text, linked in found if path[:len(best)] == best and (named or 2 * linked < len(text)))
 
 
 def extract(pages: DataFrame) -> DataFrame:
