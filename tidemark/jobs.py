@@ -9,6 +9,8 @@ stream sinks) write below a fresh folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,11 @@ def engagement_corr(spark: SparkSession, folder: str) -> DataFrame:
     return R.engagement_corr(_messages(spark, folder))
 
 
+def engagement_corr_small(spark: SparkSession, folder: str, min_rows: int = 0) -> DataFrame:
+    """The engagement correlation for every language, however few its posts."""
+    return R.engagement_corr(_messages(spark, folder), min_rows)
+
+
 def engagement_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return R.engagement_ratio(_messages(spark, folder))
 
@@ -441,5 +448,19 @@ def stack_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return _stack(spark, folder, "boosted_trees")
 
 
+def stack_boosted_trees_timing(spark: SparkSession, folder: str, budget: float = 303.0) -> DataFrame:
+    """The best boosted-tree setting per symbol, and whether the whole search took at most ``budget`` seconds a symbol."""
+    shared_dir(spark)
+    start = time.monotonic()
+    stack = S.stacking_dataset(_scores(spark, folder), _spine(spark, folder)).checkpoint()
+    enough = stack.where("is_train").groupBy("symbol").count().where("count >= 10").select("symbol")
+    found = M.stack_grid_search(stack.join(enough, "symbol", "left_semi"), "boosted_trees")
+    points = found.groupBy("symbol").agg(F.count("*").alias("points"))
+    best = found.where("chosen").drop("chosen").join(points, "symbol").checkpoint()
+    seconds, symbols = time.monotonic() - start, best.count()
+    return best.select("symbol", "points", *M.BOOSTED_TREES_GRID, "mean_r2", F.lit(seconds).alias("seconds"),
+                       F.lit(seconds <= budget * symbols).alias("within_budget"))
+
+
 def stack_robust_linear(spark: SparkSession, folder: str) -> DataFrame:
     return _stack(spark, folder, "robust_linear")
