@@ -113,7 +113,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
     order = Window.orderBy(F.col("first_doc").asc_nulls_first(), "file_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each file: the window holds the file list, not the corpus.
     placed = manifest.withColumn("base", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
-    files = placed.select("sequences_path", "documents_path", "base").repartition(F.col("sequences_path"))
+    # The file list is tiny, so without a fixed count Spark would merge it into one task that reads all files.
+    files = placed.select("sequences_path", "documents_path", "base").repartition(max(1, manifest.count()))
     return files.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
 
 
