@@ -1,9 +1,7 @@
-import math
-
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import text as T
+from tidemark.functions.hashing import signed_bucket
 from tidemark.operators import tfidf as X
 from tidemark.plans import features as FE
 
@@ -72,9 +70,9 @@ def test_stop_list_size():
     assert "not" in X.english_stop_words()
 
 
-@pytest.mark.parametrize("h,bucket,sign", [(0, 0, 1.0)])
-def test_hash_bucket_shape(spark, h, bucket, sign):
-    row = spark.range(1).select(*[c.alias(f"c{i}") for i, c in enumerate(
-        __import__("tidemark.functions.hashing", fromlist=["x"]).signed_bucket(F.lit("aa"), 75000))]).first()
-    assert 0 <= row.c0 < 75000 and row.c1 in (1.0, -1.0)
-    assert math.isfinite(row.c0)
+def test_hashing_repeats_and_uses_both_signs(spark):
+    words = spark.range(400).select(F.concat(F.lit("w"), (F.col("id") % 200).cast("string")).alias("w"))
+    bucket, sign = signed_bucket(F.col("w"), 50)
+    rows = words.select("w", bucket.alias("bucket"), sign.alias("sign")).collect()
+    assert len(set(rows)) == 200 and {r.bucket for r in rows} <= set(range(50)) and len({r.bucket for r in rows}) > 40
+    assert {r.sign for r in rows} == {1.0, -1.0}

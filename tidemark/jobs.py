@@ -342,7 +342,7 @@ def stream_append_restart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "ingest")
     IN.run_ingest(spark, folder, out, glob=ENVELOPE_FILES)
-    return IN.stream_counts(spark, out, folder, glob=ENVELOPE_FILES)
+    return IN.stream_counts(spark, out)
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,8 +372,8 @@ def _source_rows(spark: SparkSession, folder: str, name: str, out: str) -> DataF
     return M.article_model_rows(feats)
 
 
-def _fit_source(spark: SparkSession, folder: str, name: str, out: str) -> tuple[DataFrame, list[dict]]:
-    """Fit one source model, write its test predictions and warm-up loss, and return the predictions."""
+def _fit_source(spark: SparkSession, folder: str, name: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit one source model, write its test predictions and warm-up loss, and return the predictions and candidates."""
     keys = SOURCE_KEYS[name]
     rows = _source_rows(spark, folder, name, out)
     preds, candidates = M.fit_series(rows, keys, out, name)
@@ -403,13 +403,9 @@ def fit_article_model(spark: SparkSession, folder: str) -> DataFrame:
 def select_on_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate setting of the three source models with its validation loss and the chosen one."""
     out = scratch_path(spark, "source-models")
-    table = []
-    for name, keys in SOURCE_KEYS.items():
-        _, candidates = _fit_source(spark, folder, name, f"{out}/{name}")
-        table += [(name, "/".join(str(c[k]) for k in keys), float(c["reg_param"]), float(c["val_mse"]), c["chosen"])
-                  for c in candidates]
-    return spark.createDataFrame(table, "model string, series string, reg_param double, val_mse double, "
-                                        "chosen boolean")
+    bars, posts, articles = [_fit_source(spark, folder, name, f"{out}/{name}")[1].select(F.lit(name).alias("model"), "*")
+                             for name in SOURCE_KEYS]
+    return bars.unionByName(posts).unionByName(articles)
 
 
 def score_sources(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMBOL) -> DataFrame:

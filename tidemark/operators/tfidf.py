@@ -51,7 +51,8 @@ def hashed_tf(grams: DataFrame, keys: Sequence[str], n_features: int = N_FEATURE
     raw = (grams.select(*keys, bucket.alias("bucket"), sign.alias("__s"))
            .groupBy(*keys, "bucket").agg(F.sum("__s").alias("value"))
            .where(F.col("value") != 0))
-    return l2_normalize(raw, keys)
+    # Norms, document frequencies and weights all read these rows; stored, the grams are formed once.
+    return l2_normalize(raw.checkpoint(), keys)
 
 
 def smooth_idf(doc_freq: DataFrame, n_docs: DataFrame, key: str) -> DataFrame:
@@ -97,7 +98,7 @@ def top_vocabulary(counts: DataFrame, orders: Sequence[int], vocab_size: int = V
 def vocabulary_tf(grams: DataFrame, keys: Sequence[str], orders: Sequence[int],
                   vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Per document, order and vocabulary gram: rank and count."""
-    counts = grams.groupBy(*keys, "n", "gram").agg(F.count(F.lit(1)).alias("count"))
+    counts = grams.groupBy(*keys, "n", "gram").agg(F.count(F.lit(1)).alias("count")).checkpoint()
     vocab = top_vocabulary(counts, orders, vocab_size)
     return counts.join(F.broadcast(vocab), ["n", "gram"], "inner").select(*keys, "n", "gram", "rank", "count")
 

@@ -119,9 +119,10 @@ def assemble_features(bars_text: DataFrame, n_features: int = X.N_FEATURES, out:
         write_table(rows, f"{out}/features")
         write_table(bars_text.agg(F.min("tweet_count").alias("min"), F.max("tweet_count").alias("max")),
                     f"{out}/count_scaler")
-        write_table(hashed_tf(bars_text, n_features).groupBy("bucket").agg(F.count(F.lit(1)).alias("df")),
-                    f"{out}/doc_freq")
         rows = spark.read.parquet(f"{out}/features")
+        # No weight is zero, so a bucket has a row for every bar whose text falls into it.
+        write_table(rows.where(F.col("index") < n_features).groupBy(F.col("index").alias("bucket")).agg(F.count(F.lit(1)).alias("df")),
+                    f"{out}/doc_freq")
     return rows
 
 

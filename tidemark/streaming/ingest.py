@@ -1,18 +1,14 @@
 """Structured Streaming jobs over delivered envelopes.
 
-The ingest job reads envelope files as a stream and, for every micro-batch,
-classifies each delivery, keeps the first delivery of each message_id not
-stored by an earlier batch, and writes posts, rejects and control notices to
-their own tables, each partitioned by batch id. A batch writes only its own
+The ingest job reads envelope files as a stream, keeps the first delivery of
+each message_id, classifies it, and writes posts, rejects and control notices
+to their own tables, each partitioned by batch id. A batch writes only its own
 partition and overwrites it, so a batch that is re-run after a failure or a
 restart produces the same files again: with the checkpoint this gives
-exactly-once tables without unbounded streaming state. Every batch also
-appends its delivery count to a progress table, and a listener reports the
-counts as batches finish.
-
-At very large scale the anti-join against earlier batches would be replaced
-by a MERGE into a keyed table format; the batch-partitioned layout keeps the
-same contract with plain Parquet.
+exactly-once tables. The ids seen so far are keyed streaming state, so a
+batch costs as much as its own deliveries and reads no stored table; for a
+long history, keep that state in Spark's RocksDB state store. A progress table
+holds the delivery counts, and a listener reports them as batches finish.
 """
 
 from __future__ import annotations
@@ -67,33 +63,13 @@ class ProgressReporter(StreamingQueryListener):
         pass
 
 
-def _stored_ids(spark: SparkSession, out: str, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(f"{out}/{table}")
-    except Exception:
-        return None
-    return stored.where(F.col("batch") < batch_id).select("message_id")
-
-
 def _write_batch(df: DataFrame, out: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Store one micro-batch of deliveries; safe to run again for the same batch id."""
-    spark = batch.sparkSession
-    c = classify(batch)
-    deliveries = c.agg(F.count(F.lit(1)).alias("deliveries"))
-    _write_batch(deliveries.withColumn("batch_id", F.lit(batch_id)), out, "progress", batch_id)
-
-    first = c.dropDuplicates(["message_id"])
-    earlier = None
-    for table in ("posts", "rejects", "controls"):
-        ids = _stored_ids(spark, out, table, batch_id)
-        if ids is not None:
-            earlier = ids if earlier is None else earlier.unionByName(ids)
-    fresh = first if earlier is None else first.join(earlier, "message_id", "left_anti")
-    fresh = fresh.persist()
+    """Store one micro-batch of first deliveries; safe to run again for the same batch id."""
+    fresh = classify(batch).persist()
     try:
         created = field("created_at", "string")
         schema = message_schema(fresh.where(F.col("kind") == "post"))
@@ -117,59 +93,54 @@ def run_ingest(spark: SparkSession, source: str, out: str, max_files_per_trigger
                query_name: str = "ingest_posts", glob: str = "*.parquet") -> None:
     """Process every envelope file now under ``source`` into the tables under ``out``, then stop.
 
-    The checkpoint lives at ``out/_checkpoint``; calling this again resumes
-    from it, so files already processed are never read twice.
+    The checkpoints live below ``out``; calling this again resumes from them,
+    so files already processed are never read twice. A second query counts
+    deliveries, repeats included; it reads no column of the files.
     """
     reporter = ProgressReporter(query_name)
     spark.streams.addListener(reporter)
     try:
         stream = read_envelope_stream(spark, source, max_files_per_trigger, glob)
-        query = (stream.writeStream.queryName(query_name)
-                 .foreachBatch(lambda df, bid: ingest_batch(df, bid, out))
-                 .option("checkpointLocation", f"{out}/_checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        ingest = (stream.dropDuplicates(["message_id"]).writeStream.queryName(query_name)
+                  .foreachBatch(lambda df, bid: ingest_batch(df, bid, out))
+                  .option("checkpointLocation", f"{out}/_checkpoint")
+                  .trigger(availableNow=True).start())
+        ingest.awaitTermination()
+        count = F.count(F.lit(1)).alias("deliveries")
+        counts = (stream.select(F.lit(1).alias("delivery")).writeStream.queryName(f"{query_name}_counts")
+                  .foreachBatch(lambda df, bid: _write_batch(df.agg(count), out, "progress", bid))
+                  .option("checkpointLocation", f"{out}/_progress_checkpoint")
+                  .trigger(availableNow=True).start())
+        counts.awaitTermination()
     finally:
         spark.streams.removeListener(reporter)
 
 
 def ingest_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The ingest job's tables (posts, rejects, controls, progress) as written so far."""
-    tables = {}
-    for t in TABLES:
-        try:
-            tables[t] = spark.read.parquet(f"{out}/{t}")
-        except Exception:
-            tables[t] = None
-    return tables
+    return {t: spark.read.parquet(f"{out}/{t}") for t in TABLES}
 
 
 def stored_posts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/posts").select("message_id", "id", "created_at", "text")
 
 
-def stream_counts(spark: SparkSession, out: str, source: str, glob: str = "*.parquet") -> DataFrame:
-    """One summary row over everything ingested into ``out`` from ``source``.
+def stream_counts(spark: SparkSession, out: str) -> DataFrame:
+    """One summary row over everything ingested into ``out``, from the stored tables alone.
 
-    Deliveries come from the per-batch progress table; the distinct counts
-    come from the stored tables, where each message_id appears once.
+    Each message_id is stored once, as a reject, a control notice or a post.
     """
     t = ingest_tables(spark, out)
-    delivered = t["progress"].agg(F.sum("deliveries").cast("bigint").alias("deliveries"))
-    envelopes = read_envelopes(spark, source, glob)
-    distinct = envelopes.agg(
-        F.count_distinct("message_id").alias("distinct_messages"),
-        F.count_distinct(F.when(F.col("data").isNull() | (F.col("data") == ""), F.col("message_id")))
-         .alias("empty"))
-    rejected = t["rejects"].agg(F.count(F.lit(1)).alias("rejected"))
-    controls = t["controls"].agg(F.count(F.when(F.col("kind") == "delete", 1)).alias("deletes"),
-                                 F.count(F.when(F.col("kind") == "limit", 1)).alias("limits"))
-    posts = t["posts"].agg(F.count(F.lit(1)).alias("posts"))
-    one = F.lit(1)
-    row = delivered.withColumn("__k", one)
-    for part in (distinct, rejected, controls, posts):
-        row = row.join(part.withColumn("__k", one), "__k")
-    return row.select("deliveries", "distinct_messages", "empty", "rejected", "deletes", "limits", "posts")
+    parts = [t["progress"].agg(F.sum("deliveries").alias("deliveries")),
+             t["rejects"].agg(F.count(F.lit(1)).alias("rejected"), F.count_if(F.col("reason") == "empty").alias("empty")),
+             t["controls"].agg(F.count_if(F.col("kind") == "delete").alias("deletes"), F.count_if(F.col("kind") == "limit").alias("limits")),
+             t["posts"].agg(F.count(F.lit(1)).alias("posts"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    totals = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in rows.columns])
+    messages = (F.col("rejected") + F.col("deletes") + F.col("limits") + F.col("posts")).alias("distinct_messages")
+    return totals.select("deliveries", messages, "empty", "rejected", "deletes", "limits", "posts")
 
 
 # --- simpler streaming jobs --------------------------------------------------
