@@ -151,7 +151,8 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-TRICKY = ["It's DON'T  we'll,, (a) x_1 3.14", "Größe naïve é İstanbul", "a <|endoftext|> b <|ENDOFTEXT|>", "\x00 nul", "日本語 text", "ΟΔΟΣ"]
+TRICKY = ["It's DON'T  we'll,, (a) x_1 3.14", "Größe naïve é İstanbul", "a <|endoftext|> b <|ENDOFTEXT|>", "\x00 nul", "日本語 text", "ΟΔΟΣ",
+          "only <|ENDOFTEXT|> T0", "été ño, Ça­ va", " lead trail "]
 
 
 def ids_of(tokenizer, text):

@@ -8,14 +8,19 @@ as a whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 VOCABULARY = "word_bpe_49k.json"
 ENDINGS = b".,!?;:*$%&#|"
+#: The vocabulary spells a word by its bytes, with these letters for bytes that don't print.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 CACHED_WORDS = 500_000  # a task's word table starts anew beyond this size
 BATCH_BYTES = 8 << 20
 
@@ -33,20 +38,23 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end = np.array([end_id], dtype=np.uint16).tobytes()
+        self.end_id = end_id
         self.known: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint16).tobytes()
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(ENDINGS)
-        if core and core.isascii() and core.isalpha():
+        text = core.decode()
+        # Normalising leaves such a word as it is, so it can go straight to the model.
+        if text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
             ids = self.known.get(core)
             if ids is None:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(core.decode())], dtype=np.uint16).tobytes()
-                self.known[core] = ids
+                letters = text if text.isascii() else core.decode("latin-1").translate(BYTE_LETTERS)
+                ids = self.known[core] = array("H", [t.id for t in self.model.tokenize(letters)]).tobytes()
             if len(core) < len(word):
                 ending = word[len(core):]
                 if ending not in self.known:
@@ -57,46 +65,48 @@ class WordEncoder:
         self.known[word] = ids
         return ids
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin (one more entry than texts)."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words: list[bytes] = []
-        last = []
-        for text in texts:
-            if text and any(s in text for s in self.specials):
-                whole = b"\x00" + text.encode("utf-8", "replace")  # no word holds a zero byte in front unless marked here
-                self.known[whole] = self._whole(text)
-                words.append(whole)
-            elif text:
-                words += text.encode("utf-8", "replace").lower().split()
-            words.append(b"")
-            last.append(len(words))
-        self.known[b""] = self.end
-        coded = pa.array(words, pa.large_binary()).dictionary_encode()
+        self.known[b""] = b""
+        texts = texts.fill_null("")
+        lowered = pc.ascii_lower(texts)
+        special = np.zeros(len(texts), dtype=bool)
+        for content in self.specials:
+            special |= pc.match_substring(lowered, content.lower()).to_numpy(zero_copy_only=False)
+        if special.any():
+            # Such a text becomes one word that no other text can hold, since it has a capital letter.
+            marks = [f"T{i}" if whole else None for i, whole in enumerate(special.tolist())]
+            for i in np.flatnonzero(special).tolist():
+                self.known[marks[i].encode()] = self._whole(texts[i].as_py())
+            lowered = pc.coalesce(pa.array(marks, pa.string()), lowered)
+        split = pc.ascii_split_whitespace(lowered)
+        coded = split.flatten().dictionary_encode()
         at = coded.indices.to_numpy()
         known, encode = self.known.get, self._word
-        ids = [known(w) or encode(w) for w in coded.dictionary.to_pylist()]
+        ids = [i if (i := known(w)) is not None else encode(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 2
         flat = np.frombuffer(b"".join(ids), dtype=np.uint16)
         begin = np.cumsum(sizes) - sizes
         lengths = sizes[at]
-        ends = np.cumsum(lengths)
-        out = flat[np.repeat(begin[at] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return out, np.concatenate(([0], ends[np.array(last, dtype=np.int64) - 1]))
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        out = flat[np.repeat(begin[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.insert(out, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """``(doc_id column, ids, bounds)`` for runs of rows of ``(doc_id, text)`` batches, a few megabytes at a time."""
     encoder = WordEncoder(vocabulary, end_id)
     for batch in batches:
-        texts = batch.column(1).to_pylist()
+        sizes = pc.binary_length(batch.column(1)).fill_null(0).to_pylist()
         first, size = 0, 0
-        for i, text in enumerate(texts):
-            size += len(text or "")
-            if size > BATCH_BYTES or i == len(texts) - 1:
-                ids, bounds = encoder.encode(texts[first:i + 1])
-                yield batch.column(0).slice(first, i + 1 - first), ids, bounds
+        for i, own in enumerate(sizes):
+            size += own
+            if size > BATCH_BYTES or i == len(sizes) - 1:
+                run = batch.slice(first, i + 1 - first)
+                yield run.column(0), *encoder.encode(run.column(1))
                 first, size = i + 1, 0
 
 
