@@ -113,6 +113,18 @@ def test_contaminated_finds_exact_and_edited_copies(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3)}
 
 
+@pytest.mark.parametrize("copies", [5, 1000])
+def test_contaminated_finds_edited_copies_however_many(spark, copies):
+    item = prose(2000, 40)
+    edited = item.split()
+    edited[4], edited[13], edited[22], edited[31] = "four", "spaced", "new", "words"
+    short = edited[10:32]
+    rows = [(i, f"{prose(i, 30)} {' '.join(short if i % 2 else edited)} {prose(5000 + i, 30)}") for i in range(copies)]
+    rows += [(10_000 + i, f"{prose(9000 + i, 60)} {' '.join(item.split()[:5])} {prose(9500 + i, 20)}") for i in range(20)]  # a shared phrase only
+    found = decontamination.contaminated(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(copies))
+
+
 def test_alignment_score():
     item = np.arange(10, dtype=np.uint64)
     assert decontamination.align(item, np.arange(3, 20, dtype=np.uint64))[0] == pytest.approx(0.7)

@@ -1,12 +1,15 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
-1. Every n-gram of words in a test item is a possible seed. One pass counts
-   in how many documents each occurs; an item keeps those that are rare beside
-   its own rarest quarter, so that stock phrases don't start alignments while a
-   leaked item always keeps its own wording.
-2. A second pass looks the seeds up in every document and aligns the item with
-   the words around them (Smith-Waterman). Edited and paraphrased copies score
-   lower than exact ones but far above chance.
+1. Every n-gram of words in a test item is a seed, however many documents hold
+   it: an item that leaked often has only common ones. Each document is searched
+   for all seeds at once.
+2. An item is aligned with the words around its seeds (Smith-Waterman). Edited
+   and paraphrased copies score lower than exact ones but far above chance.
+
+A stock phrase brings many items to a document that holds none of them. An
+alignment can't match more of an item's words than occur there, so items with
+too few of them for the lowest score are passed over without aligning; this
+never changes the result.
 
 Test items are read in blocks of bounded size, and each block meets all
 documents; document texts are never shuffled. Words are runs of characters
@@ -31,7 +34,6 @@ from tidemark.llm.shingles import chunks, ngram_hashes, word_hashes
 from tidemark.sources.tables import read_table
 
 SEED_WORDS = 3
-RARITY = 4
 MIN_SCORE = 0.4
 BLOCK_CHARS = 4_000_000
 PUNCTUATION = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(256))
@@ -59,6 +61,7 @@ class Seeds:
         for _, run in chunks([text.lower() for _, text in block]):
             hashes, bounds = word_hashes([t.translate(PUNCTUATION) for t in run])
             self.words += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        self.sizes = np.array([len(w) for w in self.words], dtype=np.int64)
         grams = [ngram_hashes(w, n) for w in self.words]
         hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -66,17 +69,6 @@ class Seeds:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
 
-    def rare(self, documents: dict[int, int]) -> Seeds:
-        """Only the seeds that are rare for their item, given in how many documents each occurs."""
-        counts = np.array([documents.get(h, 0) for h in self.hashes.view(np.int64).tolist()])
-        keep = np.zeros(len(counts), dtype=bool)
-        by_item = np.argsort(self.item, kind="stable")
-        for rows in np.split(by_item, np.flatnonzero(np.diff(self.item[by_item])) + 1):
-            if len(rows):
-                keep[rows] = counts[rows] <= RARITY * max(1, np.quantile(counts[rows], 0.25))
-        self.hashes, self.item, self.place = self.hashes[keep], self.item[keep], self.place[keep]
-        return self
-
     def plain(self) -> SimpleNamespace:
         """The same values in a standard type, which workers can load without this package."""
         return SimpleNamespace(**vars(self))
@@ -102,14 +94,6 @@ def _found(batches: Iterator[pa.RecordBatch], seeds: SimpleNamespace):
                     yield ids[first + k], words[bounds[k]:bounds[k + 1]], hits[rows] - bounds[k], grams[hits[rows]]
 
 
-def _counts(batches: Iterator[pa.RecordBatch], seeds: SimpleNamespace) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(len(seeds.hashes), dtype=np.int64)
-    for _, _, _, grams in _found(batches, seeds):
-        total[np.searchsorted(seeds.hashes, np.unique(grams))] += 1
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seeds.hashes[seen].view(np.int64)), pa.array(total[seen])], names=["seed", "documents"])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """The best local alignment's score, as a share of a perfect one, and the passage position where it ends."""
     steps = -GAP * np.arange(len(passage) + 1)
@@ -123,6 +107,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
+def _alignable(items: np.ndarray, words: np.ndarray, seeds: SimpleNamespace, min_score: float) -> np.ndarray:
+    """Those of ``items`` of which enough words occur among ``words`` for an alignment to reach ``min_score``."""
+    known, sizes = np.unique(words), seeds.sizes[items]
+    own = np.concatenate([seeds.words[k] for k in items])
+    shared = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+    return items[np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64) / sizes >= min_score]
+
+
 def _matches(batches: Iterator[pa.RecordBatch], seeds: SimpleNamespace, min_score: float) -> Iterator[pa.RecordBatch]:
     out = []
     for doc_id, words, places, grams in _found(batches, seeds):
@@ -131,11 +123,13 @@ def _matches(batches: Iterator[pa.RecordBatch], seeds: SimpleNamespace, min_scor
         entry = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         starts = places[row] - seeds.place[entry]  # where the item would begin
         item = seeds.item[entry]
-        for k in np.unique(item):
+        for k in _alignable(np.unique(item), words, seeds, min_score):
             size, own, best = len(seeds.words[k]), np.unique(starts[item == k]), (0.0, 0, 0)
             slack = size // 4 + 2
             for run in np.split(own, np.flatnonzero(np.diff(own) > slack) + 1):
                 a, b = max(0, run[0] - slack), run[-1] + size + slack
+                if not len(_alignable(np.array([k]), words[a:b], seeds, max(min_score, best[0]))):
+                    continue
                 score, end = align(seeds.words[k], words[a:b])
                 best = max(best, (score, int(a + end), len(run)))
             if best[0] >= min_score:
@@ -152,14 +146,9 @@ def contaminated(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     result = spark.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
     for block in item_blocks(items, block_chars):
-        every = Seeds(block, seed_words)
-        shared = spark.sparkContext.broadcast(every.plain())
-        counted = texts.mapInArrow(lambda batches, s=shared: _counts(batches, s.value), "seed long, documents long")
-        # At most one row for each seed of the block.
-        documents = {r.seed: r.documents for r in counted.groupBy("seed").agg(F.sum("documents").alias("documents")).collect()}
-        rare = spark.sparkContext.broadcast(every.rare(documents).plain())
+        shared = spark.sparkContext.broadcast(Seeds(block, seed_words).plain())
         result = result.union(texts.mapInArrow(
-            lambda batches, s=rare: _matches(batches, s.value, min_score),
+            lambda batches, s=shared: _matches(batches, s.value, min_score),
             "doc_id long, item_id long, score double, end_word long"))
     return result
 
