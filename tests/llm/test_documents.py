@@ -113,6 +113,15 @@ def test_contaminated_finds_exact_and_edited_copies(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3)}
 
 
+@pytest.mark.parametrize("times", [1, 1000])
+def test_quality_verdicts_do_not_depend_on_corpus_size(times):
+    # The first rule mostly votes alone; the other two mostly agree.
+    mix = {(-1, 0, 0): 5, (0, -1, -1): 20, (-1, -1, 0): 1, (0, 0, 0): 900}
+    accuracy = quality_rules.fit([(pattern, n * times) for pattern, n in mix.items()], 0.9)
+    assert min(accuracy) > 0.5
+    assert [quality_rules.posterior(0.9, accuracy, pattern) >= 0.5 for pattern in mix] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("copies", [5, 1000])
 def test_contaminated_finds_edited_copies_however_many(spark, copies):
     item = prose(2000, 40)

@@ -31,7 +31,7 @@ WINDOW = 5
 ROUNDS = 50
 GOOD_SHARE = 0.9  # expected share of good documents, before any rule votes
 FIRST_ACCURACY = 0.9
-FIRST_VOTES = 10.0  # how many votes the first guess at a rule's accuracy counts for
+FIRST_WEIGHT = 2.0  # how much the first guess at a rule's accuracy counts for each vote that the rule casts
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -100,18 +100,23 @@ def votes(m: Column) -> dict[str, Column]:
 
 
 def fit(patterns: list[tuple[tuple[int, ...], int]], good: float) -> list[float]:
-    """Each rule's accuracy (how often it is right when it votes), from counts of vote patterns."""
+    """Each rule's accuracy (how often it is right when it votes), from counts of vote patterns.
+
+    The first guess weighs in proportion to a rule's votes. So the same mix of
+    texts gives the same accuracies at any size, and none falls to a half, where
+    a vote against a text would begin to speak for it.
+    """
     rules = len(patterns[0][0]) if patterns else 0
+    cast = [sum(count for pattern, count in patterns if pattern[j]) for j in range(rules)]
     accuracy = [FIRST_ACCURACY] * rules
     for _ in range(ROUNDS):
-        right, cast = [FIRST_ACCURACY * FIRST_VOTES] * rules, [FIRST_VOTES] * rules
+        right = [FIRST_ACCURACY * FIRST_WEIGHT * c for c in cast]
         for pattern, count in patterns:
             p = posterior(good, accuracy, pattern)
             for j, v in enumerate(pattern):
                 if v:
                     right[j] += count * (p if v > 0 else 1 - p)
-                    cast[j] += count
-        accuracy = [r / c for r, c in zip(right, cast)]
+        accuracy = [r / ((FIRST_WEIGHT + 1) * c) if c else FIRST_ACCURACY for r, c in zip(right, cast)]
     return accuracy
 
 
