@@ -17,6 +17,17 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>cut <b", "<")] == ["", "", "cut <b", "<"]
 
 
+def test_names_that_only_mention_an_aside_keep_the_article():
+    body = "<h1>Title</h1><p>Long prose, with stops. And more, of it.</p>"
+    text = "Title\n\nLong prose, with stops. And more, of it."
+    for page in (f'<div class="layout has-sidebar"><article>{body}</article></div>', f'<main class="content with-sidebar">{body}</main>',
+                 f'<div class="sidebar"><article class="widget">{body}</article></div>', f"<form><main>{body}</main></form>",
+                 '<article><div class="entry-header"><h1>Title</h1></div><p>Long prose, with stops. And more, of it.</p></article>',
+                 f'<article><header class="header"><h1>Title</h1></header><p>Long prose, with stops. And more, of it.</p></article>',
+                 f'<article>{body}<div class="comment-list"><article>I disagree, strongly.</article></div></article>'):
+        assert html_text.main_text(page) == text
+
+
 def test_extract_keeps_rows(spark):
     rows = [(1, None, None, 1), (2, "u", PAGE, 2), (2, "u", PAGE, 2)]
     out = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()

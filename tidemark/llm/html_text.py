@@ -7,7 +7,8 @@ notices low ones. Both ratios are smoothed over neighbouring blocks and
 multiplied, and the paths above a threshold choose the part of the page that
 holds the article; all blocks of that part are content, short ones too.
 Containers that name themselves as menus, adverts, comments and the like, and
-elements that never hold prose, are left out beforehand.
+elements that never hold prose, are left out beforehand, unless they hold the
+page's article.
 
 Defined results: null or empty html gives an empty text; markup cut off in the
 middle is read as far as it goes; repeated rows give the same text; other
@@ -30,11 +31,13 @@ from tidemark.sources.tables import read_table
 TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Words in a class, id or role that mark a container as no part of the article.
+#: Names in a class, id or role that mark a container as no part of the article.
 ASIDE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
                   "dialog disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo "
                   "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Words that add nothing to such a name, as in comment-list. Any other word leaves it open what the container holds.
+PLAIN = frozenset("area bar block bottom box container inner item items left list right section site top wrap wrapper".split())
 NO_PROSE = frozenset("nav footer aside form button select dialog menu head header".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
@@ -48,25 +51,30 @@ STOPS = re.compile(r"[.,;:!?。，！？]")
 SPACE = re.compile(r"\s+")
 
 
+def names_aside(attributes: str, within: bool) -> bool:
+    """Whether a class, id or role is the name of an aside; has-sidebar and entry-header are none, nor is an article's header."""
+    for value in NAMED.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            if words & ASIDE and words <= ASIDE | PLAIN and not (within and "header" in words):
+                return True
+    return False
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of linked text of each block outside of menus and the like."""
-    found, stack, parts, linked, links, skipped = [], [], [], 0, 0, 0  # skipped: open elements that hold no article text
+    # An open element is a list of its name and whether it is an aside, which an article further in can revoke.
+    found, stack, parts, linked, links, articles = [], [], [], 0, 0, 0
 
     def close_block() -> None:
         nonlocal parts, linked
-        text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text:
-            found.append((tuple(name for name, _ in stack), text, linked))
+        if parts:
+            found.append((tuple(name for name, _ in stack), "".join(parts), linked, [e for e in stack if e[1]]))
         parts, linked = [], 0
 
-    def pop(depth: int) -> None:
-        nonlocal skipped
-        while len(stack) > depth:
-            skipped -= stack.pop()[1]
-
     def text_until(end: int) -> None:
         nonlocal linked
-        if end > at and not skipped:
+        if end > at:
             parts.append(page[at:end])
             linked += (end - at) * bool(links)
 
@@ -85,22 +93,29 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             close_block()
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
             if depth is not None:
-                pop(depth)
+                del stack[depth:]
         else:
             close_block()
             if name in BLOCK_END and stack and stack[-1][0] == "p":
-                pop(len(stack) - 1)
+                stack.pop()
             while stack and stack[-1][0] in ENDS.get(name, ()):
-                pop(len(stack) - 1)
+                stack.pop()
             if name not in VOID:
-                words = {w for m in NAMED.findall(token[4] or "") for w in re.split(r"[^a-z]+", m.lower())}
-                within = any(n in ("article", "main") for n, _ in stack)
-                aside = name in NO_PROSE and not (name == "header" and within) or bool(words & ASIDE) and name not in ("body", "html")
-                stack.append((name, aside))
-                skipped += aside
+                open_names = {n for n, _ in stack}
+                within = bool(open_names & {"article", "main"})
+                aside = name in NO_PROSE and not (name == "header" and within)
+                # Inside an article, a header holds its title, and further articles are comments or teasers.
+                if name not in ("body", "html", "main") and not (name == "article" and "article" not in open_names):
+                    aside = aside or names_aside(token[4] or "", within)
+                if name == "main" or name == "article" and not articles:
+                    for element in stack:
+                        element[1] = False
+                articles += name == "article"
+                stack.append([name, aside])
     text_until(len(page))
     close_block()
-    return found
+    kept = ((path, SPACE.sub(" ", html.unescape(text)).strip(), linked) for path, text, linked, above in found if not any(e[1] for e in above))
+    return [block for block in kept if block[1]]
 
 
 def smoothed(values: np.ndarray) -> np.ndarray:
