@@ -17,6 +17,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>cut <b", "<")] == ["", "", "cut <b", "<"]
 
 
+def test_pages_of_nested_containers_keep_all_their_text():
+    long = "Long prose, with stops. And more of it, sentence by sentence, until the paragraph ends. "
+    menu = "<div><a href=x>One</a></div><div><a href=y>Two</a></div>"
+    assert html_text.main_text(f"<div><h1>Title</h1><p>Intro</p><div><p>{long * 5}</p></div></div>") == f"Title\n\nIntro\n\n{(long * 5).strip()}"
+    page = (f"<body>{menu}<div><h1>Title</h1><section><h2>First</h2><p>{long}</p></section><div><div><p>{long * 3}</p></div></div>"
+            f"<p><a href=z>See the table</a></p><section><h2>Last</h2><p>{long}</p><p>The end.</p></section></div>{menu}</body>")
+    assert html_text.main_text(page).split("\n\n") == [
+        "Title", "First", long.strip(), (long * 3).strip(), "See the table", "Last", long.strip(), "The end."]
+
+
 def test_names_that_only_mention_an_aside_keep_the_article():
     body = "<h1>Title</h1><p>Long prose, with stops. And more, of it.</p>"
     text = "Title\n\nLong prose, with stops. And more, of it."

@@ -4,8 +4,10 @@ A page is read as a list of text blocks, each under its path of block-level
 tags. Text length and punctuation are summed per path and set against the
 path's number of blocks and its linked text: prose gives high ratios, menus and
 notices low ones. Both ratios are smoothed over neighbouring blocks and
-multiplied, and the paths above a threshold choose the part of the page that
-holds the article; all blocks of that part are content, short ones too.
+multiplied. If the page has an article or main element, the paths above a
+threshold choose the one that holds the text, and all its blocks are content.
+Elsewhere every path above the threshold is content, and so are headings and
+short blocks between or directly around such blocks.
 Containers that name themselves as menus, adverts, comments and the like, and
 elements that never hold prose, are left out beforehand, unless they hold the
 page's article.
@@ -46,7 +48,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 BLOCK_END = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                       "ol p pre section table ul".split())
-SECTIONS = frozenset("article main section div td body".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figcaption li dd".split())
 STOPS = re.compile(r"[.,;:!?。，！？]")
 SPACE = re.compile(r"\s+")
 
@@ -138,23 +140,30 @@ def main_text(page: str | None) -> str:
     fused = np.log1p(length) * np.log1p(1 + stops)
     threshold = fused.mean() - fused.std()
 
-    def section(path: tuple[str, ...]) -> tuple[str, ...]:
-        """The path down to its article or main element, else to its innermost container."""
-        for k, name in enumerate(path):
-            if name in ("article", "main"):
-                return path[:k + 1]
-        last = max((k for k, name in enumerate(path) if name in SECTIONS), default=-1)
-        return path[:last + 1]
+    def named(path: tuple[str, ...]) -> tuple[str, ...]:
+        """The path down to its article or main element, if it has one."""
+        return next((path[:k + 1] for k, name in enumerate(path) if name in ("article", "main")), ())
 
     weights: dict[tuple[str, ...], float] = {}
     for (path, text, linked), score in zip(found, fused):
-        if score >= threshold:
-            named = 1000.0 if {"article", "main"} & set(path) else 1.0
-            weights[section(path)] = weights.get(section(path), 0.0) + score * named * max(1, len(text) - linked)
-    best = max(weights, key=weights.get)
-    # Outside an article element, menus can lie in containers just like the text's; their blocks are mostly links.
-    named = bool({"article", "main"} & set(best))
-    return "\n\n".join(text for path, text, linked in found if path[:len(best)] == best and (named or 2 * linked < len(text)))
+        if named(path):
+            weights[named(path)] = weights.get(named(path), 0.0) + (score >= threshold) * score * max(1, len(text) - linked)
+    if weights:
+        best = max(weights, key=weights.get)
+        return "\n\n".join(text for path, text, _ in found if path[:len(best)] == best)
+
+    # Menus can lie in containers just like the text's. A block of links is one, unless it is
+    # a single paragraph of them in the midst of prose.
+    links = [2 * linked >= len(text) for _, text, linked in found]
+    menu = [own and not (0 < k < len(found) - 1 and not links[k - 1] and not links[k + 1]
+                         and (path[-1:] and path[-1] in PARAGRAPHS or 2 * totals[path][3] < totals[path][0]))
+            for k, (own, (path, _, _)) in enumerate(zip(links, found))]
+    chosen = {path for (path, _, _), score, out in zip(found, fused, menu) if score >= threshold and not out}
+    keep = [path in chosen and not out for (path, _, _), out in zip(found, menu)]
+    for order in (range(1, len(found)), range(len(found) - 2, -1, -1)):
+        for k in order:  # what touches content is content, up to the next menu
+            keep[k] = keep[k] or not menu[k] and keep[k - 1 if order.step > 0 else k + 1]
+    return "\n\n".join(text for (_, text, _), own in zip(found, keep) if own)
 
 
 def extract(pages: DataFrame) -> DataFrame:
