@@ -215,11 +215,18 @@ def test_toxicity_and_compression_on_held_out_rows(spark, odd):
             none = toxicity.fit(frame, labels.limit(0))
             assert {r.score for r in toxicity.score(odd, none).collect()} == {0.0}
         else:
-            scored = compression.score(frame, compression.fit(compression.training_sample(frame, labels, label, 100, 2000))).collect()
+            scored = compression.score(frame, compression.fit(compression.training_sample(frame, labels, label, 100))).collect()
         held = [r for r in scored if zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
         assert len(held) > 50 and sum((r.score >= low) == bool(truth[r.doc_id]) for r in held) >= 0.95 * len(held)
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    rows = [(i, prose(i, 6000) + " zargle" if i % 3 == 0 else prose(i, 60)) for i in range(150)]  # an invented insult
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit(docs(spark, rows), labels)
+    assert toxicity.score(docs(spark, [(999, "You zargle")]), model).first().score > 0.9
+
+
 def test_block_index_equals_plain_cosine():
     rng = np.random.default_rng(3)
     vectors = rng.random((700, 6)) * (rng.random((700, 6)) < 0.4)

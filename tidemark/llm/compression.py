@@ -26,7 +26,6 @@ from tidemark.llm.labelled import held_out, training_sample
 from tidemark.sources.tables import read_table
 
 PER_CLASS = 3000  # labelled texts of each class at most
-MOST_CHARS = 20_000  # of a labelled text that are learned from
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 
@@ -67,16 +66,31 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int =
     return w
 
 
-def fit(sample: list[tuple[str, int, int]]) -> tuple[bytes, bytes, list[float]] | None:
-    """Both dictionaries and the curve's weights; none without both classes."""
-    classes = [[t for t, label, _ in sample if label == c] for c in (0, 1)]
-    if min(map(len, classes)) < 4:
+def fit(sample: DataFrame) -> tuple[bytes, bytes, list[float]] | None:
+    """Both dictionaries and the curve's weights; none without both classes.
+
+    Texts are compressed whole where they are read; only dictionaries and sizes come back.
+    """
+    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    if min(sizes.get(c, 0) for c in (0, 1)) < 4:
         return None
-    # Even places build the dictionaries, odd ones fit the curve.
-    bad, good = (dictionary(texts[::2]) for texts in classes)
-    sizes = Sizes(good, bad)
-    rest = [(t, c) for c in (0, 1) for t in classes[c][1::2]]
-    return good, bad, logistic_fit(np.array([sizes.features(t) for t, _ in rest]), np.array([c for _, c in rest])).tolist()
+
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("place", "ascending"), ("text", "ascending")])
+        return pa.table({"label": rows["label"][:1], "dictionary": pa.array([dictionary(rows["text"].to_pylist())], pa.binary())})
+
+    # Odd places build the dictionaries, even ones fit the curve.
+    built = sample.filter("place % 2 = 1").groupBy("label").applyInArrow(build, "label int, dictionary binary").collect()
+    bad, good = (bytes(r.dictionary) for r in sorted(built, key=lambda r: r.label))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = Sizes(good, bad)
+        for batch in batches:
+            found = [measured.features(text) for text in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.float64()))], names=["label", "features"])
+
+    rest = sorted(tuple(r) for r in sample.filter("place % 2 = 0").mapInArrow(measure, "label int, features array<double>").collect())
+    return good, bad, logistic_fit(np.array([x for _, x in rest]), np.array([c for c, _ in rest])).tolist()
 
 
 def score(docs: DataFrame, model: tuple[bytes, bytes, list[float]] | None) -> DataFrame:
@@ -95,6 +109,6 @@ def score(docs: DataFrame, model: tuple[bytes, bytes, list[float]] | None) -> Da
 def query(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents, learned from labels outside the held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    model = fit(training_sample(docs, read_table(spark, folder, "labels"), "quality", PER_CLASS, MOST_CHARS))
+    model = fit(training_sample(docs, read_table(spark, folder, "labels"), "quality", PER_CLASS))
     return score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                      (F.col("score") >= 0.3).cast("int").alias("predicted"))

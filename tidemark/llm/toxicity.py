@@ -32,7 +32,6 @@ from tidemark.llm.labelled import held_out, training_sample
 from tidemark.sources.tables import read_table
 
 PER_CLASS = 3000  # labelled texts of each class at most
-MOST_CHARS = 20_000  # of a labelled text that are learned from
 NEIGHBOURS = 15
 BLOCK = 128
 MIN_Z = 5.0  # how clearly toxic texts must use a term more often, in standard errors
@@ -59,24 +58,41 @@ class Counted:
         self.chosen, self.known = frozenset(chosen), {}
 
     def __call__(self, text: str | None) -> dict[str, int]:
+        return self.among(Counter(words(text)))
+
+    def among(self, text_words: dict[str, int]) -> dict[str, int]:
+        """The same from a text's words and how often each occurs."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known, counts = self.known, {}
-        for word in words(text):
+        for word, n in text_words.items():
             found = known.get(word)
             if found is None:
                 found = known[word] = tuple(t for t in terms(word) if t in self.chosen)
             for term in found:
-                counts[term] = counts.get(term, 0) + 1
+                counts[term] = counts.get(term, 0) + n
         return counts
 
 
-def telling_terms(sample: list[tuple[str, int, int]]) -> list[str]:
+def word_counts(sample: DataFrame) -> list[tuple[dict[str, int], int, int]]:
+    """``(words and their counts, label, doc_id)`` of each labelled text, counted where the texts are read."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [Counter(words(text)) for text in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))],
+                names=["doc_id", "label", "place", "words", "counts"])
+
+    rows = sample.mapInArrow(run, "doc_id long, label int, place int, words array<string>, counts array<long>").collect()
+    return [(dict(zip(r.words, r.counts)), r.label, r.doc_id) for r in sorted(rows, key=lambda r: (r.place, r.label))]
+
+
+def telling_terms(sample: list[tuple[dict[str, int], int, int]]) -> list[str]:
     """Terms that toxic texts use clearly more often than others."""
     totals = Counter(label for _, label, _ in sample)
     seen = {0: Counter(), 1: Counter()}
-    for text, label, _ in sample:
-        seen[label].update({t for word in set(words(text)) for t in terms(word)})
+    for text_words, label, _ in sample:
+        seen[label].update({t for word in text_words for t in terms(word)})
     chosen = []
     for term in seen[0].keys() | seen[1].keys():
         a, b = seen[1][term], seen[0][term]
@@ -105,7 +121,7 @@ def document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, dict[
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> dict | None:
     """Terms, their weights, and the index of examples; none without both classes."""
-    sample = training_sample(docs, labels, label, per_class, MOST_CHARS)
+    sample = word_counts(training_sample(docs, labels, label, per_class))
     sizes = Counter(c for _, c, _ in sample)
     if len(sizes) < 2:
         return None
@@ -117,8 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     idf = {t: np.log((1 + documents) / (1 + seen.get(t, 0))) + 1 for t in chosen}
     place = {t: k for k, t in enumerate(chosen)}
     rows, without, counted = [], {0: 0, 1: 0}, Counted(chosen)
-    for text, c, doc_id in sample:
-        counts = counted(text)
+    for text_words, c, doc_id in sample:
+        counts = counted.among(text_words)
         without[c] += not counts
         if counts:
             vector = np.zeros(len(chosen), dtype=np.float32)
