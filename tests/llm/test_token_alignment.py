@@ -4,6 +4,8 @@ import hashlib
 import os
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 from tidemark.llm import token_alignment as T
 
 TEXTS = ["The quick brown fox jumps over the lazy dog.", "Unübersichtlichkeit, überall; ça va?\n\n  Two  spaces\tand tabs ", None, "", " ", "a",
@@ -52,6 +54,16 @@ def test_equals_a_look_at_all_pairs(spark):
     assert rows[2] == rows[3] == (0, 0, 0, 0, 0, 0, "")
 
 
+def test_first_ids_are_those_of_the_vocabulary_file():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, T.PIECES), "rb") as pieces, open(os.path.join(folder, T.BYTE_LEVEL), encoding="utf-8") as byte_level:
+        pair = T.Pair(byte_level.read(), pieces.read())
+    plain = Tokenizer.from_file(os.path.join(folder, T.BYTE_LEVEL))
+    plain.encode_special_tokens = True
+    texts = [t for t in TEXTS if t] + ["it's we'll DON'T", " \u3000 \x85 x", "٣٤ ⅷ ² a\u0301"]
+    assert pair.encode(texts)[0][1].tolist() == [i for t in texts for i in plain.encode(" " + t, add_special_tokens=False).ids]
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert T.align(empty).collect() == []

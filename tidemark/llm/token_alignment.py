@@ -16,6 +16,7 @@ add up the counts, and each block's counts return to it alone.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -32,7 +33,9 @@ from tidemark.sources.tables import read_table
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-BLOCK_BYTES = 4 << 20  # texts that a task aligns at once; a longer text is a block of its own
+BLOCK_BYTES = 2 << 20  # texts that a task aligns at once; a longer text is a block of its own
+#: How the byte-level vocabulary splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIR_BASE = 1 << 32    # a pair of ids as one number: first id * PAIR_BASE + second id
 #: A byte-level vocabulary spells printable bytes by themselves and the others by the letters from 256 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -57,23 +60,28 @@ class Spelling:
 
 
 class Pair:
-    """Two tokenizers and the bytes of their ids."""
+    """Two tokenizers and the bytes of their ids.
+
+    The byte-level vocabulary numbers its tokens in the order in which they were merged, which is all that the faster
+    of two libraries for it needs to know.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        names = {i: t for t, i in self.first.get_vocab(with_added_tokens=True).items()}
-        self.first_bytes = Spelling([bytes(BYTE_OF[c] for c in names.get(i, "") if c in BYTE_OF) for i in range(max(names) + 1)])
+        content = json.loads(byte_level)
+        special = {t["content"] for t in content["added_tokens"]}
+        spelled = {i: bytes(map(BYTE_OF.get, name)) for name, i in content["model"]["vocab"].items() if name not in special}
+        self.first = Encoding("byte level", pat_str=WORDS, mergeable_ranks={t: i for i, t in spelled.items()}, special_tokens={})
+        self.first_bytes = Spelling([spelled.get(i, b"") for i in range(max(spelled) + 1)])
         self.second = SentencePieceProcessor(model_proto=pieces)
         self.second_bytes = Spelling([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                                       for i, p in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))])
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], np.ndarray]]:
         """For each tokenizer, the number of ids of each text and all ids in order."""
-        first = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        first = [self.first.encode_ordinary(" " + t) for t in texts]
         second = self.second.encode(texts, num_threads=1)
         return [(list(map(len, ids)), np.fromiter(chain.from_iterable(ids), dtype=np.int64)) for ids in (first, second)]
 
@@ -137,7 +145,7 @@ def written_groups(a: np.ndarray, b: np.ndarray, opens_a: np.ndarray, opens_b: n
     starts_a, starts_b = (np.append(np.flatnonzero(o), len(o)) for o in (opens_a, opens_b))
     at_a = np.arange(len(a)) + starts_b[np.cumsum(opens_a) - 1]
     at_b = np.arange(len(b)) + starts_a[np.cumsum(opens_b)]
-    ids, marks = np.empty(total, dtype=np.int64), np.empty(total, dtype=np.uint8)
+    ids, marks = np.empty(total, dtype=np.int32), np.empty(total, dtype=np.uint8)
     ids[at_a], ids[at_b] = a, b
     marks[at_a] = np.where(np.append(opens_a[1:], True), ord("|"), ord(","))
     marks[at_b] = np.where(np.append(opens_b[1:], True), ord(";"), ord(","))
