@@ -1,8 +1,9 @@
-"""Cleanup of nested post messages with column expressions made from their schema.
+"""Cleanup of nested post messages with column expressions made from their shape.
 
-Messages are open-ended JSON objects. One aggregate derives the schema that
-covers all of them; from it these functions build an expression that writes
-each message anew, key by key, so no message leaves the JVM. Numbers keep their
+Messages are open-ended JSON objects, and a key may hold an object here, a list
+there and a text elsewhere. Aggregates find all keys and lists; from these the
+functions build an expression that writes each message anew, key by key, by
+what each value is, so no message leaves the JVM. Numbers keep their
 value and keys their names; the order of keys and the spacing do not matter.
 
 For each entry of an object the first fitting rule decides:
@@ -20,11 +21,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tidemark.functions.timeparse import normalized_created_at
 
@@ -40,27 +42,35 @@ def is_denied(key: str) -> bool:
     return key in DENIED_KEYS or any(part in key for part in DENIED_PARTS)
 
 
-def message_schema(messages: DataFrame, column: str = "message") -> DataType:
-    """The type that covers the VARIANT values of ``column``, objects beside plain values included."""
-    return _covering(messages.select(F.col(column).alias("v")))
+@dataclass(frozen=True)
+class Shape:
+    """What occurs at one place of the messages: the keys of its objects and the items of its lists, beside plain values."""
 
+    fields: dict[str, Shape] = field(default_factory=dict)
+    items: Shape | None = None
 
-def _covering(values: DataFrame) -> DataType:
-    found = values.agg(F.schema_of_variant_agg("v")).first()[0]
-    return _resolved(values, DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
 
+def message_shape(messages: DataFrame, column: str = "message") -> Shape:
+    """The keys and lists found anywhere in the VARIANT values of ``column``.
 
-def _resolved(values: DataFrame, kind: DataType) -> DataType:
-    """``kind`` with the type of the objects wherever objects and other values share a place."""
-    if "variant" not in kind.simpleString():
-        return kind
+    One pass finds them all, plus one for each place that holds values of several kinds.
+    """
+    return _shape(messages.select(F.col(column).alias("v")), VariantType())
+
+
+def _shape(values: DataFrame, kind: DataType) -> Shape:
+    """The shape of the values ``v``, whose common type is ``kind``."""
     if isinstance(kind, StructType):
-        return StructType([StructField(f.name, _resolved(values.select(_get(F.col("v"), _inner("$", f.name)).alias("v")), f.dataType))
-                           for f in kind.fields])
+        return Shape({f.name: _shape(values.select(_get(F.col("v"), _inner("$", f.name)).alias("v")), f.dataType) for f in kind.fields})
     if isinstance(kind, ArrayType):
-        return ArrayType(_resolved(values.select(F.explode(_get(F.col("v"), "$", "array<variant>")).alias("v")), kind.elementType))
-    objects = _covering(values.where(F.to_json("v").startswith("{")))
-    return objects if isinstance(objects, StructType) else kind
+        return Shape(items=_shape(values.select(F.explode(_get(F.col("v"), "$", "array<variant>")).alias("v")), kind.elementType))
+    if not isinstance(kind, VariantType):
+        return Shape()
+    # Values of several kinds have no common type, but their objects have one, and so have their lists.
+    sorts = [(F.to_json("v").startswith(mark)) for mark in "{["]
+    found = values.agg(*[F.schema_of_variant_agg(F.when(sort, F.col("v"))) for sort in sorts]).first()
+    objects, lists = (_shape(values.where(sort), DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<"))) for sort, ddl in zip(sorts, found))
+    return Shape(objects.fields, lists.items)
 
 
 def _inner(path: str, key: str) -> str:
@@ -85,29 +95,21 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def cleaned(message: Column, schema: DataType, rewrite: bool = True) -> Column:
+def cleaned(message: Column, shape: Shape, rewrite: bool = True) -> Column:
     """JSON text of a message without empty values; ``rewrite`` also applies rules 1 to 3."""
-    return once(message, lambda root: once(F.to_json(root), lambda raw: _cleaned(root, schema, "$", raw, rewrite)))
+    return once(message, lambda root: once(F.to_json(root), lambda raw: _cleaned(root, shape, "$", raw, rewrite)))
 
 
-def _cleaned(root: Column, schema: DataType, path: str, raw: Column, rewrite: bool) -> Column:
+def _cleaned(root: Column, shape: Shape, path: str, raw: Column, rewrite: bool) -> Column:
     """The value at ``path``, whose JSON text is ``raw``."""
-    if isinstance(schema, ArrayType):
-        items = F.transform(_get(root, path, "array<variant>"), lambda x: once(
-            F.to_json(x), lambda text: _cleaned(x, schema.elementType, "$", text, rewrite)))
-        kept = F.filter(items, lambda x: x.isNotNull() & ~x.isin(*EMPTY, "false"))
-        return F.when(_is_list(raw), F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]"))).otherwise(raw)
-    if not isinstance(schema, StructType):
-        return raw
-
-    def entry(key: str, kind: DataType) -> Column:
+    def entry(key: str, inner: Shape) -> Column:
         place = _inner(path, key)
-        return once(F.to_json(_get(root, place)), lambda value: ruled(key, kind, place, value))
+        return once(F.to_json(_get(root, place)), lambda value: ruled(key, inner, place, value))
 
-    def ruled(key: str, kind: DataType, place: str, value: Column) -> Column:
+    def ruled(key: str, inner: Shape, place: str, value: Column) -> Column:
         name = json.dumps(key, ensure_ascii=False) + ":"
         filled = value.isNotNull() & ~value.isin(*EMPTY)
-        out = F.when(filled, F.concat(F.lit(name), _cleaned(root, kind, place, value, rewrite)))
+        out = F.when(filled, F.concat(F.lit(name), _cleaned(root, inner, place, value, rewrite)))
         if rewrite and key == "coordinates":
             out = F.when(_is_list(value), F.concat(F.lit(name + "["), F.array_join(flat_numbers(value), ","), F.lit("]"))).otherwise(out)
         if rewrite and key == "created_at":
@@ -116,44 +118,47 @@ def _cleaned(root: Column, schema: DataType, path: str, raw: Column, rewrite: bo
             out = F.when(filled & value.startswith('"') & (moved != text), F.concat(F.lit(name + '"'), moved, F.lit('"'))).otherwise(out)
         return out
 
-    entries = [entry(f.name, f.dataType) for f in schema.fields if not (rewrite and is_denied(f.name))]
-    body = F.concat(F.lit("{"), F.concat_ws(",", *entries) if entries else F.lit(""), F.lit("}"))
-    return F.when(raw.startswith("{"), body).otherwise(raw)
+    out = raw
+    if shape.items is not None:
+        items = F.transform(_get(root, path, "array<variant>"), lambda x: once(
+            F.to_json(x), lambda text: _cleaned(x, shape.items, "$", text, rewrite)))
+        kept = F.filter(items, lambda x: x.isNotNull() & ~x.isin(*EMPTY, "false"))
+        out = F.when(_is_list(raw), F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]"))).otherwise(out)
+    if shape.fields:
+        entries = [entry(key, inner) for key, inner in shape.fields.items() if not (rewrite and is_denied(key))]
+        body = F.concat(F.lit("{"), F.concat_ws(",", *entries) if entries else F.lit(""), F.lit("}"))
+        out = F.when(raw.startswith("{"), body).otherwise(out)
+    return out
 
 
-def remaining_paths(root: Column, schema: DataType, path: str = "$", prefix: str = "") -> Column:
+def remaining_paths(root: Column, shape: Shape, path: str = "$", prefix: str = "") -> Column:
     """Dot-joined key paths that stay once unwanted keys are gone; list positions are left out."""
     none = F.array().cast("array<string>")
-    if isinstance(schema, ArrayType):
-        inner = F.transform(_get(root, path, "array<variant>"), lambda x: remaining_paths(x, schema.elementType, "$", prefix))
-        return F.coalesce(F.flatten(inner), none)
-    if not isinstance(schema, StructType):
-        return none
     found = [none]
-    for field in schema.fields:
-        if is_denied(field.name):
-            continue
-        place, name = _inner(path, field.name), f"{prefix}.{field.name}" if prefix else field.name
-        found.append(F.when(_get(root, place).isNotNull(), F.array(F.lit(name))).otherwise(none))
-        if isinstance(field.dataType, (StructType, ArrayType)):
-            found.append(remaining_paths(root, field.dataType, place, name))
+    if shape.items is not None:
+        inner = F.transform(_get(root, path, "array<variant>"), lambda x: remaining_paths(x, shape.items, "$", prefix))
+        found.append(F.coalesce(F.flatten(inner), none))
+    for key, kind in shape.fields.items():
+        if not is_denied(key):
+            place, name = _inner(path, key), f"{prefix}.{key}" if prefix else key
+            found.append(F.when(_get(root, place).isNotNull(), F.array(F.lit(name))).otherwise(none))
+            if kind != Shape():
+                found.append(remaining_paths(root, kind, place, name))
     return F.flatten(F.array(*found))
 
 
-def has_coordinate_list(root: Column, schema: DataType, path: str = "$") -> Column:
+def has_coordinate_list(root: Column, shape: Shape, path: str = "$") -> Column:
     """Whether a ``coordinates`` key holds a list at any depth."""
-    if isinstance(schema, ArrayType):
-        return F.coalesce(F.exists(_get(root, path, "array<variant>"), lambda x: has_coordinate_list(x, schema.elementType)), F.lit(False))
-    if not isinstance(schema, StructType):
-        return F.lit(False)
-    found = []
-    for field in schema.fields:
-        place = _inner(path, field.name)
-        if field.name == "coordinates":
+    found = [F.lit(False)]
+    if shape.items is not None:
+        found.append(F.coalesce(F.exists(_get(root, path, "array<variant>"), lambda x: has_coordinate_list(x, shape.items)), F.lit(False)))
+    for key, kind in shape.fields.items():
+        place = _inner(path, key)
+        if key == "coordinates":
             found.append(_is_list(F.to_json(_get(root, place))))
-        if isinstance(field.dataType, (StructType, ArrayType)):
-            found.append(has_coordinate_list(root, field.dataType, place))
-    return reduce(lambda a, b: a | b, found, F.lit(False))
+        if kind != Shape():
+            found.append(has_coordinate_list(root, kind, place))
+    return reduce(lambda a, b: a | b, found)
 
 
 def coordinate_list(root: Column, path: str) -> Column:

@@ -159,13 +159,13 @@ def publish_envelopes(messages: DataFrame, out: str, key: str = "id", rows_per_f
 def prune_empty_values(envelopes: DataFrame) -> DataFrame:
     """Each post with null, 0, '', [] and {} removed at any depth (false kept in objects)."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
-    return posts.select("id", RC.cleaned(F.col("message"), RC.message_schema(posts), rewrite=False).alias("record"))
+    return posts.select("id", RC.cleaned(F.col("message"), RC.message_shape(posts), rewrite=False).alias("record"))
 
 
 def drop_denied_fields(envelopes: DataFrame) -> DataFrame:
     """Each post's remaining key paths after denied keys are removed at any depth."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
-    paths = RC.remaining_paths(F.col("message"), RC.message_schema(posts))
+    paths = RC.remaining_paths(F.col("message"), RC.message_shape(posts))
     return posts.select("id", F.array_sort(F.array_distinct(paths)).alias("paths"))
 
 
@@ -173,7 +173,7 @@ def flatten_coordinates(envelopes: DataFrame) -> DataFrame:
     """Posts with a list-valued coordinates key at any depth: the flattened point and bounding box."""
     posts = post_messages(envelopes).dropDuplicates(["id"])
     message = F.col("message")
-    return posts.where(RC.has_coordinate_list(message, RC.message_schema(posts))).select(
+    return posts.where(RC.has_coordinate_list(message, RC.message_shape(posts))).select(
         "id", RC.coordinate_list(message, "$.coordinates.coordinates").alias("point"),
         RC.coordinate_list(message, "$.place.bounding_box.coordinates").alias("box"))
 
@@ -181,4 +181,4 @@ def flatten_coordinates(envelopes: DataFrame) -> DataFrame:
 def clean_records(envelopes: DataFrame) -> DataFrame:
     """Every post message with the full record cleanup applied, as JSON text."""
     posts = post_messages(envelopes)
-    return posts.select("message_id", "id", RC.cleaned(F.col("message"), RC.message_schema(posts)).alias("record"))
+    return posts.select("message_id", "id", RC.cleaned(F.col("message"), RC.message_shape(posts)).alias("record"))

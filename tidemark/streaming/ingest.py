@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from tidemark.functions.records import cleaned, message_schema
+from tidemark.functions.records import cleaned, message_shape
 from tidemark.functions.text import contains_any
 from tidemark.functions.timeparse import STREAM_RE, normalized_created_at
 from tidemark.streaming.envelopes import ENVELOPE_SCHEMA, REJECT_KINDS, classify, decode_envelopes, field
@@ -72,7 +72,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = classify(batch).persist()
     try:
         created = field("created_at", "string")
-        schema = message_schema(fresh.where(F.col("kind") == "post"))
+        schema = message_shape(fresh.where(F.col("kind") == "post"))
         posts = fresh.where(F.col("kind") == "post").select(
             "message_id", field("id", "bigint").alias("id"),
             F.when(created.isNotNull() & (created != ""), normalized_created_at(created)).otherwise(created)
