@@ -9,9 +9,11 @@ stream sinks) write below a fresh folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
 import time
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import articles as A
@@ -460,3 +462,32 @@ def stack_boosted_trees_timing(spark: SparkSession, folder: str, budget: float =
 
 def stack_robust_linear(spark: SparkSession, folder: str) -> DataFrame:
     return _stack(spark, folder, "robust_linear")
+
+
+# What reports call each saved stacked model.
+STACK_NAMES = {"decision_tree": "tree", "random_forest": "forest", "boosted_trees": "boosted", "robust_linear": "linear"}
+
+
+def score_saved_stacks(spark: SparkSession, folder: str, least_rows: int = 10) -> DataFrame:
+    """Search and save the stacked models, then forecast every bar of the stacking set with the saved ones, in price units.
+
+    Symbols with fewer than ``least_rows`` train rows are left out. Each model's mean squared error on the
+    test bars is logged per symbol.
+    """
+    out = scratch_path(spark, "saved-stacks")
+    stack = _stored(S.stacking_dataset(_scores(spark, folder), _spine(spark, folder), out=out), f"{out}/stack")
+    enough = stack.where("is_train").groupBy("symbol").count().where(F.col("count") >= least_rows).select("symbol")
+    stack = stack.join(enough, "symbol", "left_semi")
+    for kind in STACK_NAMES:
+        M.stack_grid_search(stack, kind, out=f"{out}/models")
+    scaler = spark.read.parquet(f"{out}/scalers").select("symbol", F.col("stock_price_col_min").alias("low"), F.col("stock_price_col_max").alias("high"))
+
+    def price(scaled: str) -> Column:
+        return (F.col(scaled) * (F.col("high") - F.col("low")) + F.col("low")).alias(scaled)
+
+    scored = reduce(DataFrame.unionByName, [M.score_saved_stack(stack, kind, f"{out}/models").withColumn("model", F.lit(name)) for kind, name in STACK_NAMES.items()])
+    result = _stored(scored.join(scaler, "symbol").select("model", "symbol", "date_col", "is_train", price("forecast"), price("stock_price_col")), f"{out}/forecasts")
+    error = F.avg((F.col("forecast") - F.col("stock_price_col")) ** 2).alias("test_mse")
+    for r in result.where("not is_train").groupBy("model", "symbol").agg(error).toLocalIterator():
+        print("[score_saved_stacks] " + json.dumps(r.asDict()))
+    return result

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import scratch_path
+
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan ``folder/name.parquet``; selecting ``columns`` early lets the scan prune the rest."""
@@ -20,3 +22,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a fresh table in the shared folder; loops use it to keep their plans short."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
