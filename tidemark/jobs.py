@@ -20,6 +20,7 @@ from tidemark.plans import articles as A
 from tidemark.plans import bars as B
 from tidemark.operators import tfidf as X
 from tidemark.plans import features as F_
+from tidemark.plans import forecast as C
 from tidemark.plans import models as M
 from tidemark.plans import posts as P
 from tidemark.plans import reports as R
@@ -426,6 +427,18 @@ def score_sources(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMB
     return spark.read.parquet(f"{out}/predictions").select("model", "date_col", "pred")
 
 
+def stacked_forecast(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMBOL) -> DataFrame:
+    """From raw bars, posts and articles to one combined price forecast per test bar of ``symbol``."""
+    out = scratch_path(spark, "stacked-forecast")
+    clean = _stored(B.clean_bars(_bars(spark, folder)), f"{out}/clean_bars")
+    spine = B.price_spine_of(clean)
+    posts = _stored(P.posts_by_bar(_posts(spark, folder), spine, symbol), f"{out}/posts_by_bar")
+    articles = _stored(A.articles_by_bar(read_table(spark, folder, "news_articles"), spine, symbol), f"{out}/articles_by_bar")
+    forecasts = C.stacked_forecast(clean.where(F.col("symbol") == symbol), posts, articles, out)
+    print("[stacked_forecast] test loss " + json.dumps(spark.read.parquet(f"{out}/test_loss").first().asDict()))
+    return forecasts
+
+
 # --- stacked models -------------------------------------------------------------------
 
 def _stack(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -62,15 +62,21 @@ def smooth_idf(doc_freq: DataFrame, n_docs: DataFrame, key: str) -> DataFrame:
     return joined.select(key, (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
 
-def tfidf_l2(tf: DataFrame, keys: Sequence[str], n_docs: DataFrame, doc_weight: str | None = None) -> DataFrame:
+def tfidf_l2(tf: DataFrame, keys: Sequence[str], n_docs: DataFrame, doc_weight: str | None = None,
+             counted: DataFrame | None = None) -> DataFrame:
     """Reweight hashed vectors by smoothed IDF over documents, then L2-normalise again.
 
+    ``counted`` limits the document frequencies to some rows (those of train documents); a bucket that
+    none of them holds counts as found in no document.
+
     ``doc_weight`` (optional column of ``tf``) says how many documents each
     row stands for, so a text shared by many bars is hashed once but counted
     once per bar in the document frequency.
     """
     weight = F.col(doc_weight) if doc_weight else F.lit(1)
-    df = tf.groupBy("bucket").agg(F.sum(weight).alias("df"))
+    df = (tf if counted is None else counted).groupBy("bucket").agg(F.sum(weight).alias("df"))
+    if counted is not None:
+        df = tf.select("bucket").distinct().join(df, "bucket", "left").select("bucket", F.coalesce("df", F.lit(0)).alias("df"))
     idf = smooth_idf(df, n_docs, "bucket")
     weighted = (tf.join(F.broadcast(idf), "bucket", "inner")
                 .withColumn("value", F.col("value") * F.col("idf")).drop("idf"))
