@@ -29,6 +29,7 @@ from tidemark.session import scratch_path, shared_dir
 from tidemark.sources.tables import read_table, write_table
 from tidemark.streaming import envelopes as E
 from tidemark.streaming import ingest as IN
+from tidemark.streaming import live_bars as LB
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,6 +357,14 @@ def posts_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     return IN.posts_per_minute(spark, folder, scratch_path(spark, "posts-per-minute"), glob=ENVELOPE_FILES)
 
 
+def live_posts_by_bar(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMBOL) -> DataFrame:
+    """Post text, post count and target price per bar of ``symbol``, kept up to date from the message stream."""
+    shared_dir(spark)
+    out = scratch_path(spark, "live-bars")
+    LB.prepare_live_bars(P.symbol_spine(_spine(spark, folder), symbol), out)
+    return LB.follow_posts(spark, folder, out, glob=ENVELOPE_FILES)
+
+
 # --- source models ------------------------------------------------------------------
 # Each source model is fitted below a fresh folder of the shared folder, where
 # its label scaler, the saved model, its test predictions and losses stay.
