@@ -30,6 +30,7 @@ from tidemark.sources.tables import read_table, write_table
 from tidemark.streaming import envelopes as E
 from tidemark.streaming import ingest as IN
 from tidemark.streaming import live_bars as LB
+from tidemark.streaming import live_forecast as LF
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +403,14 @@ def fit_bar_model(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("symbol", "date_col", "pred", "price")
 
 
+def live_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The next price of every symbol from each bar after the train bars, the newest included, read as a stream."""
+    shared_dir(spark)
+    out = scratch_path(spark, "live-forecast")
+    _fit_source(spark, folder, "bars", f"{out}/models")
+    return LF.follow_bars(spark, folder, _bars(spark, folder).schema, f"{out}/models", out, glob="minute_bars.parquet")
+
+
 def fit_post_model(spark: SparkSession, folder: str) -> DataFrame:
     preds, _ = _fit_source(spark, folder, "posts", scratch_path(spark, "post-model"))
     return preds.select("date_col", "pred", "price")

@@ -77,7 +77,8 @@ def forward_fill_bars(bars: DataFrame, columns: Sequence[str] | None = None) ->
     return carry_last(base, cols, KEYS, [TIME], DAY)
 
 
-def _complete(filled: DataFrame) -> DataFrame:
+def complete_bars(filled: DataFrame) -> DataFrame:
+    """Filled bars without a missing value."""
     cond = F.lit(True)
     for c in numeric_columns(filled):
         cond = cond & F.col(c).isNotNull()
@@ -102,7 +103,7 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     A symbol's last complete bar has no next bar and is dropped, so Friday's
     last bar takes Monday's first price.
     """
-    complete = _complete(forward_fill_bars(bars))
+    complete = complete_bars(forward_fill_bars(bars))
     nxt = next_row_value(complete, F.struct(F.col(TIME).alias("t"), F.col("average").alias("p")),
                          KEYS, [TIME], DAY, "__next")
     return (nxt.where(F.col("__next").isNotNull())

@@ -150,6 +150,15 @@ def bar_scalers(rows: DataFrame, columns: list[str]) -> DataFrame:
                                                                         F.max(c).cast("double").alias(f"{c}_max"))])
 
 
+def scale_bars(rows: DataFrame, scalers: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with ``columns`` mapped by their symbol's scaler; a constant column becomes 0."""
+    def scaled(c: str) -> F.Column:
+        span = F.col(f"{c}_max") - F.col(f"{c}_min")
+        return F.when(span == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - F.col(f"{c}_min")) / span)
+
+    return rows.join(scalers, "symbol", "inner").withColumns({c: scaled(c) for c in columns})
+
+
 def bar_features_wide(bars: DataFrame, out: str | None = None) -> tuple[DataFrame, list[str]]:
     rows = bar_training_rows(bars)
     feats = bar_feature_names(rows)
@@ -157,11 +166,8 @@ def bar_features_wide(bars: DataFrame, out: str | None = None) -> tuple[DataFram
     scalers = bar_scalers(rows, cols)
     if out:
         write_table(scalers, f"{out}/scalers")
-    scaled = rows.join(scalers, "symbol", "inner").withColumn("price_raw", F.col("stock_price_col").cast("double"))
-    for c in cols:
-        span = F.col(f"{c}_max") - F.col(f"{c}_min")
-        scaled = scaled.withColumn(c, F.when(span == 0, F.lit(0.0)).otherwise(
-            (F.col(c).cast("double") - F.col(f"{c}_min")) / span))
+        scalers = rows.sparkSession.read.parquet(f"{out}/scalers")
+    scaled = scale_bars(rows.withColumn("price_raw", F.col("stock_price_col").cast("double")), scalers, cols)
     return scaled.select("symbol", "date_col", "row_index", "is_train", *cols, "price_raw"), feats
 
 
