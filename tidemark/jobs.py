@@ -167,10 +167,11 @@ def export_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- text features -----------------------------------------------------------
 
-def _bars_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-bar post text, checkpointed to the shared folder because every text job reads it several times."""
+def _bar_posts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The bars and their posts' texts, checkpointed to the shared folder because text jobs read them several times."""
     shared_dir(spark)
-    return P.posts_by_bar(_posts(spark, folder), _spine(spark, folder)).checkpoint()
+    bars, texts = P.texts_on_bars(_posts(spark, folder), _spine(spark, folder).checkpoint())
+    return bars.checkpoint(), texts.checkpoint()
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,39 +195,39 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.hashed_tf(_bars_text(spark, folder))
+    return F_.hashed_tf(_bar_posts(spark, folder)[1])
 
 
 def tfidf_l2(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.tfidf_l2(_bars_text(spark, folder))
+    return F_.tfidf_l2(*_bar_posts(spark, folder))
 
 
 def vocabulary_tf(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.vocabulary_tf(_bars_text(spark, folder))
+    return F_.vocabulary_tf(_bar_posts(spark, folder)[1])
 
 
 def idf_min_doc_freq(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.idf_min_doc_freq(_bars_text(spark, folder))
+    return F_.idf_min_doc_freq(*_bar_posts(spark, folder))
 
 
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.minmax_scale(_bars_text(spark, folder))
+    return F_.minmax_scale(_bar_posts(spark, folder)[0])
 
 
 def standard_scale_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.standard_scale_counts(_bars_text(spark, folder))
+    return F_.standard_scale_counts(_bar_posts(spark, folder)[0])
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.assemble_features(_bars_text(spark, folder), out=scratch_path(spark, "post-features"))
+    return F_.assemble_features(*_bar_posts(spark, folder), out=scratch_path(spark, "post-features"))
 
 
 def post_features(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.post_features(_bars_text(spark, folder), out=scratch_path(spark, "post-features"))
+    return F_.post_features(*_bar_posts(spark, folder), out=scratch_path(spark, "post-features"))
 
 
 def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:
-    return F_.vocabulary_features(_bars_text(spark, folder))
+    return F_.vocabulary_features(*_bar_posts(spark, folder))
 
 
 def article_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +379,7 @@ def _source_rows(spark: SparkSession, folder: str, name: str, out: str) -> DataF
         wide, feats = S.bar_features_wide(_bars(spark, folder), out=f"{out}/bar_features")
         return M.bar_model_rows(wide, feats)
     if name == "posts":
-        feature_rows = F_.assemble_features(_bars_text(spark, folder), out=f"{out}/post_features")
+        feature_rows = F_.assemble_features(*_bar_posts(spark, folder), out=f"{out}/post_features")
         return M.post_model_rows(feature_rows, X.N_FEATURES + 1)
     shared_dir(spark)
     feats = F_.article_features(articles_by_bar(spark, folder).checkpoint())

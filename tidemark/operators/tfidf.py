@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import text as T
@@ -27,13 +27,40 @@ def english_stop_words() -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def _gram_tokens(text: str, stop_words: Sequence[str] | None, clean: bool = True) -> Column:
+    stop = english_stop_words() if stop_words is None else list(stop_words)
+    body = T.clean_text(F.col(text)) if clean else F.col(text)
+    return T.remove_stop_words(T.tokens(body), stop) if stop else T.tokens(body)
+
+
+def grams_across_rows(texts: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], text: str, lo: int, hi: int,
+                      stop_words: Sequence[str] | None = None) -> DataFrame:
+    """:func:`doc_grams` of documents whose text lies in many rows, without joining it.
+
+    A document is the rows of one ``keys`` value in the order of ``bucket`` and ``order``; texts are cleaned one by
+    one. Each row forms the grams that begin in it, for which it needs the first ``hi - 1`` tokens after it: from the next
+    rows of its bucket, or from the next buckets, of which only their first tokens are read.
+    """
+    keys, ahead = list(keys), max(hi - 1, 1)
+    rows = texts.select(*keys, bucket, *order, _gram_tokens(text, stop_words).alias("__tok")).where(F.size("__tok") > 0)
+    rows = rows.withColumn("__head", F.slice("__tok", 1, ahead))
+    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    rows = rows.select(*keys, bucket, "__tok", "__head", F.row_number().over(within).alias("__place"),
+                       F.flatten(F.collect_list("__head").over(within.rowsBetween(1, ahead))).alias("__next"))
+    heads = F.transform(F.array_sort(F.collect_list(F.struct("__place", "__head"))), lambda h: h["__head"])
+    begins = rows.where(F.col("__place") <= ahead).groupBy(*keys, bucket).agg(F.slice(F.flatten(heads), 1, ahead).alias("__first"))
+    later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, ahead)
+    begins = begins.select(*keys, bucket, F.flatten(F.collect_list("__first").over(later)).alias("__later"))
+    following = F.slice(F.concat("__next", "__later"), 1, hi - 1) if hi > 1 else F.array().cast("array<string>")
+    joined = rows.join(begins, [*keys, bucket]).select(*keys, F.size("__tok").alias("__own"), F.concat("__tok", following).alias("__tok"))
+    grams = F.filter(T.ngrams_by_order(F.col("__tok"), lo, hi), lambda g: g["position"] < F.col("__own"))
+    return joined.select(*keys, F.explode(grams).alias("__g")).select(*keys, F.col("__g.n").alias("n"), F.col("__g.gram").alias("gram"))
+
+
 def doc_grams(docs: DataFrame, keys: Sequence[str], text: str, lo: int, hi: int,
               stop_words: Sequence[str] | None = None, clean: bool = True) -> DataFrame:
     """One row per gram occurrence: keys, n, gram. Text is cleaned, tokenised and stop words removed."""
-    stop = english_stop_words() if stop_words is None else list(stop_words)
-    body = T.clean_text(F.col(text)) if clean else F.col(text)
-    toks = T.remove_stop_words(T.tokens(body), stop) if stop else T.tokens(body)
-    staged = docs.select(*keys, toks.alias("__tok"))
+    staged = docs.select(*keys, _gram_tokens(text, stop_words, clean).alias("__tok"))
     exploded = staged.select(*keys, F.explode(T.ngrams_by_order(F.col("__tok"), lo, hi)).alias("__g"))
     return exploded.select(*keys, F.col("__g.n").alias("n"), F.col("__g.gram").alias("gram"))
 

@@ -1,8 +1,8 @@
 """Text and count features per trading bar.
 
-Post text per bar comes from :func:`tidemark.plans.posts.posts_by_bar`;
-each bar's joined text is one document, so n-grams may span neighbouring
-posts. Article text is hashed once per article and then shared by every bar
+Posts per bar come from :func:`tidemark.plans.posts.texts_on_bars`: ``bars``
+with their counts and prices, and ``texts``, one row per post. A bar's texts, one
+after another, are one document, so n-grams may span neighbouring posts. Article text is hashed once per article and then shared by every bar
 that article covers, with document frequencies weighted by that bar count.
 Results are long-form sparse rows ``(date_col, index, value)``; the
 assembled post feature set has width 75,001 (75,000 hashed buckets and the
@@ -59,65 +59,70 @@ def word_ngrams(posts: DataFrame, lo: int = 1, hi: int = 4, stop_words=None) ->
 
 # --- per-bar post documents ------------------------------------------------------
 
-def bar_count(bars_text: DataFrame) -> DataFrame:
+def post_grams(texts: DataFrame, lo: int, hi: int) -> DataFrame:
+    """``date_col, n, gram`` of every gram occurrence in the bars' texts."""
+    return X.grams_across_rows(texts, KEY, "minute", ["created_ts", "id_number", "id_str"], "text", lo, hi)
+
+
+def bar_count(bars: DataFrame) -> DataFrame:
     """One-row table ``n_docs``: the number of bar documents, bars without grams included."""
-    return _one_row(bars_text, F.count(F.lit(1)).cast("double"), "n_docs")
+    return _one_row(bars, F.count(F.lit(1)).cast("double"), "n_docs")
 
 
-def hashed_tf(bars_text: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
-    grams = X.doc_grams(bars_text, KEY, "text", *POST_ORDERS)
+def hashed_tf(texts: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
+    grams = post_grams(texts, *POST_ORDERS)
     return X.hashed_tf(grams, KEY, n_features).select("date_col", "bucket", "value")
 
 
-def tfidf_l2(bars_text: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
-    tf = hashed_tf(bars_text, n_features)
-    return X.tfidf_l2(tf, KEY, bar_count(bars_text)).select("date_col", "bucket", "value")
+def tfidf_l2(bars: DataFrame, texts: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
+    tf = hashed_tf(texts, n_features)
+    return X.tfidf_l2(tf, KEY, bar_count(bars)).select("date_col", "bucket", "value")
 
 
-def vocabulary_tf(bars_text: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
+def vocabulary_tf(texts: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
     lo, hi = VOCAB_ORDERS
-    grams = X.doc_grams(bars_text, KEY, "text", lo, hi)
+    grams = post_grams(texts, lo, hi)
     return X.vocabulary_tf(grams, KEY, list(range(lo, hi + 1)), vocab_size).withColumn("n", F.col("n").cast("int"))
 
 
-def idf_min_doc_freq(bars_text: DataFrame, vocab_size: int = X.VOCAB_SIZE, min_doc_freq: int = 5) -> DataFrame:
-    vtf = vocabulary_tf(bars_text, vocab_size)
-    return X.idf_min_doc_freq(vtf, KEY, bar_count(bars_text), min_doc_freq).select("date_col", "n", "gram", "value")
+def idf_min_doc_freq(bars: DataFrame, texts: DataFrame, vocab_size: int = X.VOCAB_SIZE, min_doc_freq: int = 5) -> DataFrame:
+    vtf = vocabulary_tf(texts, vocab_size)
+    return X.idf_min_doc_freq(vtf, KEY, bar_count(bars), min_doc_freq).select("date_col", "n", "gram", "value")
 
 
-def minmax_scale(bars_text: DataFrame, column: str = "tweet_count") -> DataFrame:
+def minmax_scale(bars: DataFrame, column: str = "tweet_count") -> DataFrame:
     """(x - min) / (max - min) over all bars; 0 everywhere when the column is constant."""
-    stats = bars_text.agg(F.min(column).alias("__lo"), F.max(column).alias("__hi"))
-    joined = bars_text.withColumn("__one", F.lit(1)).join(F.broadcast(stats.withColumn("__one", F.lit(1))), "__one")
+    stats = bars.agg(F.min(column).alias("__lo"), F.max(column).alias("__hi"))
+    joined = bars.withColumn("__one", F.lit(1)).join(F.broadcast(stats.withColumn("__one", F.lit(1))), "__one")
     span = F.col("__hi") - F.col("__lo")
     scaled = F.when(span == 0, F.lit(0.0)).otherwise((F.col(column) - F.col("__lo")) / span)
     return joined.select("date_col", scaled.cast("double").alias("scaled"))
 
 
-def standard_scale_counts(bars_text: DataFrame, column: str = "tweet_count") -> DataFrame:
+def standard_scale_counts(bars: DataFrame, column: str = "tweet_count") -> DataFrame:
     """x / sample standard deviation, without centring; 0 when the deviation is 0 or undefined."""
-    stats = bars_text.agg(F.stddev_samp(F.col(column).cast("double")).alias("__s"))
-    joined = bars_text.withColumn("__one", F.lit(1)).join(F.broadcast(stats.withColumn("__one", F.lit(1))), "__one")
+    stats = bars.agg(F.stddev_samp(F.col(column).cast("double")).alias("__s"))
+    joined = bars.withColumn("__one", F.lit(1)).join(F.broadcast(stats.withColumn("__one", F.lit(1))), "__one")
     scaled = F.when(F.col("__s").isNull() | F.isnan("__s") | (F.col("__s") == 0), F.lit(0.0)).otherwise(
         F.col(column) / F.col("__s"))
     return joined.select("date_col", scaled.cast("double").alias("scaled"))
 
 
-def assemble_features(bars_text: DataFrame, n_features: int = X.N_FEATURES, out: str | None = None) -> DataFrame:
+def assemble_features(bars: DataFrame, texts: DataFrame, n_features: int = X.N_FEATURES, out: str | None = None) -> DataFrame:
     """TF-IDF buckets plus the min-max scaled post count at index ``n_features``, with each bar's label.
 
     With ``out``, the feature set, the count scaler's statistics and the
     bucket document frequencies are written below it.
     """
-    tfidf = tfidf_l2(bars_text, n_features).select("date_col", F.col("bucket").alias("index"), "value")
-    count = minmax_scale(bars_text).select("date_col", F.lit(n_features).alias("index"), F.col("scaled").alias("value"))
-    labels = bars_text.select("date_col", F.col("stock_price_col").alias("label"))
+    tfidf = tfidf_l2(bars, texts, n_features).select("date_col", F.col("bucket").alias("index"), "value")
+    count = minmax_scale(bars).select("date_col", F.lit(n_features).alias("index"), F.col("scaled").alias("value"))
+    labels = bars.select("date_col", F.col("stock_price_col").alias("label"))
     rows = tfidf.unionByName(count).join(labels, "date_col", "inner").select(
         "date_col", F.col("index").cast("int"), "value", "label")
     if out:
-        spark = bars_text.sparkSession
+        spark = bars.sparkSession
         write_table(rows, f"{out}/features")
-        write_table(bars_text.agg(F.min("tweet_count").alias("min"), F.max("tweet_count").alias("max")),
+        write_table(bars.agg(F.min("tweet_count").alias("min"), F.max("tweet_count").alias("max")),
                     f"{out}/count_scaler")
         rows = spark.read.parquet(f"{out}/features")
         # No weight is zero, so a bucket has a row for every bar whose text falls into it.
@@ -126,31 +131,31 @@ def assemble_features(bars_text: DataFrame, n_features: int = X.N_FEATURES, out:
     return rows
 
 
-def post_features(bars_text: DataFrame, out: str | None = None) -> DataFrame:
+def post_features(bars: DataFrame, texts: DataFrame, out: str | None = None) -> DataFrame:
     """The post feature set: per bar and index, value and label (the next bar's price)."""
-    return assemble_features(bars_text, out=out)
+    return assemble_features(bars, texts, out=out)
 
 
-def vocabulary_features(bars_text: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
+def vocabulary_features(bars: DataFrame, texts: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
     """Five IDF-weighted count blocks (orders 1 to 5) traceable to their grams, plus the scaled post count.
 
     Index of a gram: ``(n - 1) * vocab_size + rank``; the count sits at
     ``5 * vocab_size``. Every row keeps its gram so features trace back to terms.
     """
     lo, hi = VOCAB_ORDERS
-    weights = idf_min_doc_freq_ranked(bars_text, vocab_size)
+    weights = idf_min_doc_freq_ranked(bars, texts, vocab_size)
     grams = weights.select("date_col", ((F.col("n") - lo) * vocab_size + F.col("rank")).cast("int").alias("index"),
                            "n", "gram", "value")
-    count = standard_scale_counts(bars_text).select(
+    count = standard_scale_counts(bars).select(
         "date_col", F.lit((hi - lo + 1) * vocab_size).cast("int").alias("index"),
         F.lit(None).cast("int").alias("n"), F.lit("__post_count__").alias("gram"), F.col("scaled").alias("value"))
-    labels = bars_text.select("date_col", F.col("stock_price_col").alias("label"))
+    labels = bars.select("date_col", F.col("stock_price_col").alias("label"))
     return grams.unionByName(count).join(labels, "date_col", "inner")
 
 
-def idf_min_doc_freq_ranked(bars_text: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
-    vtf = vocabulary_tf(bars_text, vocab_size)
-    return X.idf_min_doc_freq(vtf, KEY, bar_count(bars_text))
+def idf_min_doc_freq_ranked(bars: DataFrame, texts: DataFrame, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
+    vtf = vocabulary_tf(texts, vocab_size)
+    return X.idf_min_doc_freq(vtf, KEY, bar_count(bars))
 
 
 # --- articles ---------------------------------------------------------------

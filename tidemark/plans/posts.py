@@ -78,6 +78,22 @@ def posts_by_bar(posts: DataFrame, spine: DataFrame, symbol: str = TRACKED_SYMBO
         F.min("stock_price_col").alias("stock_price_col"))
 
 
+def texts_on_bars(posts: DataFrame, spine: DataFrame, symbol: str = TRACKED_SYMBOL) -> tuple[DataFrame, DataFrame]:
+    """What :func:`posts_by_bar` has, with each post's text in a row of its own.
+
+    Returns the bars (``date_col, tweet_count, stock_price_col``) and the texts (``date_col, minute, created_ts,
+    id_number, id_str, text``), which follow one another in that order. A bar's text is never gathered in one row.
+    """
+    p = post_minutes(posts).withColumn("id_number", F.col("id_str").try_cast("decimal(38,0)"))
+    span = p.agg(F.min("post_minute").alias("lo"), F.max("post_minute").alias("hi")).where(F.col("lo").isNotNull())
+    minutes = asof_forward_bins(_minute_range(span), spine, symbol).where(F.col("date_col").isNotNull())
+    counts = p.groupBy(F.col("post_minute").alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    bars = minutes.join(counts, "minute", "left").groupBy("date_col").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tweet_count"), F.min("stock_price_col").alias("stock_price_col"))
+    texts = p.withColumnRenamed("post_minute", "minute").join(minutes.select("minute", "date_col"), "minute")
+    return bars, texts.select("date_col", "minute", "created_ts", "id_number", "id_str", "text")
+
+
 # DuckDB reference: bins, then DuckDB's own ASOF JOIN to the tracked symbol's spine.
 POST_MINUTE_BINS_SQL = """
 WITH p AS (
