@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +68,17 @@ def test_article_features(spark):
     weights = [math.log(5 / 4) + 1, math.log(5 / 3) + 1, math.log(5 / 3) + 1]
     norm = math.sqrt(sum(w * w for w in weights))
     assert sorted(map(abs, out[1]["values"][:-1])) == pytest.approx(sorted(w / norm for w in weights))
+
+
+def test_term_influence_equals_a_dense_correlation(spark):
+    draw = random.Random(10)
+    bars = [(i, draw.randint(0, 3), float(draw.randint(90, 110)), 100.0) for i in range(30)]
+    words = {b[0]: draw.choices(["up", "down", "flat", "news"], k=b[1] * 2) for b in bars}
+    rows = [(bar, 0, i, i, str(i), w) for bar, own in words.items() for i, w in enumerate([*own, "daily"])]
+    frame = spark.createDataFrame(bars, "date_col int, tweet_count long, stock_price_col double, average double")
+    out = {(r.n, r.gram): r for r in FE.term_influence(frame.drop("average"), spark.createDataFrame(rows, TEXTS), frame.select("date_col", "average"), 3).collect()}
+    moves = np.array([b[2] - b[3] for b in bars])
+    for word in ("news", "flat"):
+        counts = np.array([words[b[0]].count(word) for b in bars])
+        assert out[1, word].corr == pytest.approx(np.corrcoef(counts, moves)[0, 1]) and out[1, word].bars == (counts > 0).sum()
+    assert out[1, "daily"].corr is None and all(r.bars >= 3 for r in out.values())

@@ -85,3 +85,13 @@ def test_each_bar_takes_the_latest_article(spark):
     got = A.articles_by_bar(articles, spine(spark, 5).where("date_col <> timestamp_ntz'2018-12-11 09:32:00'").unionByName(
         timed(spark, [("KQZN", "2018-12-11 09:29:00", 9.0)], "symbol string, date_col string, stock_price_col double"))).orderBy("date_col").collect()
     assert [(r.article_id, r.time_since_col) for r in got] == [(None, None), (1, 0.0), (3, 0.0), (3, 2.0), (4, 1.0)]
+
+
+def test_skill_against_repeating_the_price(spark):
+    """One warm-up row, then a hit, a miss, a bar that did not move, and a missing prediction."""
+    rows = [("bars", "KQZN", 0, 0.0, 9.0, 5.0), ("bars", "KQZN", 1, 13.0, 12.0, 10.0), ("bars", "KQZN", 2, 11.0, 9.0, 10.0), ("bars", "KQZN", 3, 10.0, 10.0, 10.0),
+            ("bars", "KQZN", 4, None, 9.0, 8.0)]
+    frame = timed(spark, [(m, s, q, p, t, a, f"2018-12-11 09:3{q}:00") for m, s, q, p, t, a in rows],
+                  "model string, symbol string, seq long, pred double, stock_price_col double, average double, date_col string")
+    (got,) = S.forecast_skill(frame.drop("average"), frame.select("symbol", "date_col", "average"), warmup=1).collect()
+    assert (got.n, got.model_mse, got.naive_mse, got.moved, got.hits) == (3, 5 / 3, 5 / 3, 2, 1)

@@ -26,6 +26,7 @@ from tidemark.plans import posts as P
 from tidemark.plans import reports as R
 from tidemark.plans import scores as S
 from tidemark.session import scratch_path, shared_dir
+from tidemark.sources.news import import_articles as import_news
 from tidemark.sources.tables import read_table, write_table
 from tidemark.streaming import envelopes as E
 from tidemark.streaming import ingest as IN
@@ -130,6 +131,11 @@ def articles_by_bar(spark: SparkSession, folder: str) -> DataFrame:
     return A.articles_by_bar(read_table(spark, folder, "news_articles"), _spine(spark, folder))
 
 
+def import_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider's news files as one table of stories."""
+    return import_news(read_table(spark, folder, "news_files"), scratch_path(spark, "news"))
+
+
 # --- warehouse reports -----------------------------------------------------
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +236,14 @@ def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:
     return F_.vocabulary_features(*_bar_posts(spark, folder))
 
 
+def term_influence(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYMBOL) -> DataFrame:
+    """Which words and phrases of posts go with the next price move of ``symbol``."""
+    shared_dir(spark)
+    clean = B.clean_bars(_bars(spark, folder)).where(F.col("symbol") == symbol).select("symbol", "date_col", "average", "stock_price_col").checkpoint()
+    bars, texts = P.texts_on_bars(_posts(spark, folder), clean, symbol)
+    return F_.term_influence(bars.checkpoint(), texts.checkpoint(), clean.select("date_col", "average"))
+
+
 def article_features(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     features = F_.article_features(articles_by_bar(spark, folder).checkpoint())
@@ -250,6 +264,12 @@ def warmup_mse(spark: SparkSession, folder: str) -> DataFrame:
     return S.warmup_mse(S.attach_scores(_scores(spark, folder), _spine(spark, folder)))
 
 
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    clean = B.clean_bars(_bars(spark, folder)).select("symbol", "date_col", "average", "stock_price_col").checkpoint()
+    return S.forecast_skill(S.attach_scores(_scores(spark, folder), B.price_spine_of(clean)), clean)
+
+
 def stacking_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return S.stacking_dataset(_scores(spark, folder), _spine(spark, folder),
                               out=scratch_path(spark, "stacking-scalers"))
@@ -404,6 +424,15 @@ def fit_bar_model(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("symbol", "date_col", "pred", "price")
 
 
+def fit_with_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's boosted price model, round by round until loss on later bars no longer falls."""
+    out = scratch_path(spark, "boosted-bars")
+    wide, inputs = S.bar_features_wide(_bars(spark, folder), out=out)
+    rounds = M.fit_in_rounds(_stored(wide, f"{out}/rows"), inputs, out)
+    M.log_test_loss(spark.read.parquet(f"{out}/test_loss"), "fit_with_early_stopping")
+    return rounds
+
+
 def live_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next price of every symbol from each bar after the train bars, the newest included, read as a stream."""
     shared_dir(spark)

@@ -158,6 +158,24 @@ def idf_min_doc_freq_ranked(bars: DataFrame, texts: DataFrame, vocab_size: int =
     return X.idf_min_doc_freq(vtf, KEY, bar_count(bars))
 
 
+def term_influence(bars: DataFrame, texts: DataFrame, prices: DataFrame, min_bars: int = 5, vocab_size: int = X.VOCAB_SIZE) -> DataFrame:
+    """``n, gram, bars, corr``: how each vocabulary gram's count in a bar goes with the bar's next price move.
+
+    ``prices`` has each bar's own price (``date_col, average``). The correlation runs over all bars, but sums are
+    made from the bars that hold the gram alone: zero counts add nothing once moves are taken from their mean.
+    """
+    moves = bars.join(prices, "date_col").select("date_col", (F.col("stock_price_col") - F.col("average")).alias("move"))
+    totals = moves.agg(F.count("*").alias("all_bars"), F.avg("move").alias("mean"), (F.max("move") > F.min("move")).alias("moving"),
+                       F.var_pop("move").alias("spread"))
+    counts = vocabulary_tf(texts, vocab_size).join(moves, "date_col").join(F.broadcast(totals), F.lit(True))
+    x, y = F.col("count"), F.col("move") - F.col("mean")
+    sums = counts.groupBy("n", "gram").agg(F.count("*").alias("bars"), F.sum(x).alias("x"), F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"),
+                                           *[F.first(c).alias(c) for c in ("all_bars", "moving", "spread")]).where(F.col("bars") >= min_bars)
+    spread = F.col("all_bars") * F.col("xx") - F.col("x") * F.col("x")  # whole numbers, so a constant count gives exactly 0
+    corr = F.col("xy") / F.sqrt(spread * F.col("spread"))
+    return sums.select("n", "gram", "bars", F.when((spread > 0) & F.col("moving"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
+
+
 # --- articles ---------------------------------------------------------------
 
 def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:

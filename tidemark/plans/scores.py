@@ -44,6 +44,22 @@ def warmup_mse(attached: DataFrame, warmup: int = 20) -> DataFrame:
     return rows.groupBy("model", "symbol").agg(F.avg(err).alias("mse"), F.count(err).alias("n"))
 
 
+def forecast_skill(attached: DataFrame, clean: DataFrame, warmup: int = 20) -> DataFrame:
+    """Per model, symbol and day: its squared error beside that of repeating the current price, and how often it had the direction.
+
+    ``clean`` gives each bar's own price (``average``). The first ``warmup`` positions of a series are left out.
+    """
+    first = attached.groupBy("model", "symbol").agg(F.min("seq").alias("first"))
+    rows = attached.join(first, ["model", "symbol"]).where((F.col("seq") - F.col("first") >= warmup) & F.col("pred").isNotNull())
+    pred, target, price = F.col("pred"), F.col("stock_price_col"), F.col("average")
+    moved = target != price
+    hit = moved & (F.signum(pred - price) == F.signum(target - price))
+    return rows.join(clean.select("symbol", "date_col", "average"), ["symbol", "date_col"]).groupBy(
+        "model", "symbol", F.to_date("date_col").alias("day")).agg(
+        F.count("*").alias("n"), F.avg((pred - target) ** 2).alias("model_mse"), F.avg((price - target) ** 2).alias("naive_mse"),
+        F.count_if(moved).alias("moved"), F.count_if(hit).alias("hits"))
+
+
 def wide_scores(attached: DataFrame) -> DataFrame:
     """One row per symbol and bar with the three models' predictions side by side (conditional aggregation)."""
     aggs = [F.max(F.when(F.col("model") == m, F.col("pred"))).alias(c) for m, c in MODEL_COLUMNS.items()]
