@@ -14,6 +14,7 @@ from tidemark.operators import tfidf as X
 from tidemark.plans import features as FE
 from tidemark.plans.bars import price_spine
 from tidemark.plans.posts import posts_by_bar, texts_on_bars
+from tidemark.session import scratch_path
 
 TEXTS = "date_col int, minute int, created_ts int, id_number int, id_str string, text string"
 
@@ -61,7 +62,10 @@ def test_vocabulary_and_assembled_features(spark):
 def test_article_features(spark):
     rows = [(1, 10.0, 7, "apple pie tin", 0.0), (2, 11.0, 7, "apple pie tin", 5.0), (3, 12.0, 8, "apple pie", 10.0), (4, 13.0, None, None, None)]
     frame = spark.createDataFrame(rows, "date_col int, stock_price_col double, article_id long, ws_content string, time_since_col double")
-    out = {r.date_col: r for r in FE.article_features(frame, 100_000).collect()}
+    path = scratch_path(spark, "articles")
+    out = {r.date_col: r for r in FE.article_features(frame, 100_000, path).collect()}
+    assert tuple(spark.read.parquet(f"{path}/age_scaler").first()) == (0.0, 10.0)
+    assert sorted(r.df for r in spark.read.parquet(f"{path}/doc_freq").collect()) == [2, 2, 3]
     assert [(out[i].age_scaled, out[i].label) for i in range(1, 5)] == [(0.0, 10.0), (0.5, 11.0), (1.0, 12.0), (None, 13.0)]
     assert out[1]["indices"] == out[2]["indices"] and len(out[1]["indices"]) == 4 and out[1]["indices"][-1] == 100_000 and out[4]["indices"] == []
     # "apple pie" stands for three of four bars, "pie tin" and "apple pie tin" for two.

@@ -246,8 +246,7 @@ def term_influence(spark: SparkSession, folder: str, symbol: str = P.TRACKED_SYM
 
 def article_features(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    features = F_.article_features(articles_by_bar(spark, folder).checkpoint())
-    return _stored(features, scratch_path(spark, "article-features"))
+    return F_.article_features(articles_by_bar(spark, folder).checkpoint(), out=scratch_path(spark, "article-features"))
 
 
 # --- outside scores and the stacking set --------------------------------------
@@ -402,7 +401,7 @@ def _source_rows(spark: SparkSession, folder: str, name: str, out: str) -> DataF
         feature_rows = F_.assemble_features(*_bar_posts(spark, folder), out=f"{out}/post_features")
         return M.post_model_rows(feature_rows, X.N_FEATURES + 1)
     shared_dir(spark)
-    feats = F_.article_features(articles_by_bar(spark, folder).checkpoint())
+    feats = F_.article_features(articles_by_bar(spark, folder).checkpoint(), out=f"{out}/article_features")
     return M.article_model_rows(feats)
 
 

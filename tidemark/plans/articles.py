@@ -29,9 +29,10 @@ def articles_by_bar(articles: DataFrame, spine: DataFrame, symbol: str = TRACKED
     """Each bar of ``symbol`` with the latest article at or before it and that article's age in minutes."""
     bars = spine.where(F.col("symbol") == symbol).select("date_col", "stock_price_col")
     arts = article_times(articles)
-    joined = asof_join(bars, arts, "date_col", "article_minute", direction="backward",
-                       right_tiebreak=["article_ts", "article_id"],
-                       payload=["article_id", "ws_content", "article_minute"])
+    # Texts are joined to the chosen articles afterwards, so that none passes through the sorted windows.
+    joined = asof_join(bars, arts.drop("ws_content"), "date_col", "article_minute", direction="backward",
+                       right_tiebreak=["article_ts", "article_id"], payload=["article_id", "article_minute"])
     age = F.timestamp_diff("SECOND", F.col("article_minute"), F.col("date_col")) / F.lit(60.0)
-    return joined.select("date_col", "stock_price_col", "article_id", "ws_content",
-                         age.cast("double").alias("time_since_col"))
+    matched = joined.select("date_col", "stock_price_col", "article_id", age.cast("double").alias("time_since_col"))
+    return matched.join(arts.select("article_id", "ws_content"), "article_id", "left").select(
+        "date_col", "stock_price_col", "article_id", "ws_content", "time_since_col")

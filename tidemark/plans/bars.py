@@ -112,6 +112,11 @@ def clean_bars(bars: DataFrame) -> DataFrame:
             .drop("__next"))
 
 
+def write_days(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by trading day, each day from as few tasks as its size allows, so that files stay few and large."""
+    write_table(df.hint("rebalance", DAY), path, partition_by=[DAY])
+
+
 def prepare_bars(bars: DataFrame, out: str | None = None) -> DataFrame:
     """Raw bars of every symbol to clean bars with a next-bar target: symbol, date_col, average, stock_price_col.
 
@@ -122,9 +127,8 @@ def prepare_bars(bars: DataFrame, out: str | None = None) -> DataFrame:
     clean = clean_bars(bars)
     if out:
         spark = bars.sparkSession
-        write_table(clean.drop("next_date_col"), f"{out}/clean_bars", partition_by=[DAY])
-        write_table(price_spine_of(spark.read.parquet(f"{out}/clean_bars")),
-                    f"{out}/spine", partition_by=[DAY])
+        write_days(clean.drop("next_date_col"), f"{out}/clean_bars")
+        write_days(price_spine_of(spark.read.parquet(f"{out}/clean_bars")), f"{out}/spine")
         clean = spark.read.parquet(f"{out}/clean_bars")
     return clean.select("symbol", TIME, "average", "stock_price_col")
 
@@ -138,7 +142,7 @@ def price_spine(bars: DataFrame, out: str | None = None) -> DataFrame:
     """The spine (symbol, date_col, stock_price_col); with ``out`` written partitioned by day and read back."""
     spine = price_spine_of(clean_bars(bars))
     if out:
-        write_table(spine, out, partition_by=[DAY])
+        write_days(spine, out)
         spine = bars.sparkSession.read.parquet(out)
     return spine.select("symbol", TIME, "stock_price_col")
 

@@ -178,7 +178,7 @@ def term_influence(bars: DataFrame, texts: DataFrame, prices: DataFrame, min_bar
 
 # --- articles ---------------------------------------------------------------
 
-def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataFrame:
+def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES, out: str | None = None) -> DataFrame:
     """Per bar: 2- to 5-gram TF-IDF of its latest article plus the min-max scaled article age.
 
     Each article is cleaned and hashed once; the IDF counts bars (a bar with
@@ -187,6 +187,8 @@ def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataF
     sorted ``indices`` / ``values`` arrays (at most ``n_features`` entries)
     and shared by every bar it covers, with the scaled age appended at index
     ``n_features``. Bars without an article keep an empty vector and a NULL age.
+    With ``out``, the feature set, the age scaler's statistics and the bucket document
+    frequencies are written below it.
     """
     covered = by_bar.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
         F.count(F.lit(1)).alias("bars"))
@@ -204,7 +206,13 @@ def article_features(by_bar: DataFrame, n_features: int = X.N_FEATURES) -> DataF
     entries = F.coalesce(F.col("__e"), F.array().cast("array<struct<i:int,v:double>>"))
     with_age = F.when(F.col("age_scaled").isNotNull(), F.array_append(
         entries, F.struct(F.lit(n_features).alias("i"), F.col("age_scaled").alias("v")))).otherwise(entries)
-    return rows.select("date_col", "article_id", F.lit(n_features + 1).alias("size"),
-                       F.transform(with_age, lambda e: e["i"]).alias("indices"),
-                       F.transform(with_age, lambda e: e["v"]).alias("values"),
-                       "age_scaled", "label")
+    result = rows.select("date_col", "article_id", F.lit(n_features + 1).alias("size"),
+                         F.transform(with_age, lambda e: e["i"]).alias("indices"),
+                         F.transform(with_age, lambda e: e["v"]).alias("values"),
+                         "age_scaled", "label")
+    if out:
+        write_table(by_bar.agg(F.min("time_since_col").alias("min"), F.max("time_since_col").alias("max")), f"{out}/age_scaler")
+        write_table(tf.groupBy("bucket").agg(F.sum("bars").alias("df")), f"{out}/doc_freq")
+        write_table(result, f"{out}/features")
+        result = by_bar.sparkSession.read.schema(result.schema).parquet(f"{out}/features")
+    return result

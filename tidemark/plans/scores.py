@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordered import row_index
 from tidemark.plans.bars import calendar_columns, clean_bars, numeric_columns, with_split
 from tidemark.plans.posts import TRACKED_SYMBOL
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import stored, write_table
 
 # Which outside model each stacking column holds.
 MODEL_COLUMNS = {"bars": "iex_pred", "posts": "twitter_pred", "articles": "wallstreet_pred"}
@@ -93,9 +93,12 @@ def scale_by(rows: DataFrame, scalers: DataFrame, columns=STACK_COLUMNS) -> Data
 def stacking_dataset(scores: DataFrame, spine: DataFrame, out: str | None = None) -> DataFrame:
     """Scaled stacking set per symbol and bar with the chronological train flag (first floor(0.8 m) kept rows)."""
     rows = stacking_rows(scores, spine)
+    if out:  # stored once, since the scalers and the scaled rows both read them
+        rows = stored(rows, "stacking-rows")
     scalers = stack_scalers(rows)
     if out:
         write_table(scalers, f"{out}/scalers")
+        scalers = rows.sparkSession.read.parquet(f"{out}/scalers")
     scaled = scale_by(rows, scalers).withColumn("__day", F.to_date("date_col"))
     split = with_split(scaled, ["symbol"], "date_col", "__day")
     return split.select("symbol", "date_col", *STACK_COLUMNS, "is_train")
@@ -177,6 +180,8 @@ def scale_bars(rows: DataFrame, scalers: DataFrame, columns: list[str]) -> DataF
 
 def bar_features_wide(bars: DataFrame, out: str | None = None) -> tuple[DataFrame, list[str]]:
     rows = bar_training_rows(bars)
+    if out:  # stored once, since the scalers and the scaled rows both read them
+        rows = stored(rows, "bar-rows")
     feats = bar_feature_names(rows)
     cols = feats + ["stock_price_col"]
     scalers = bar_scalers(rows, cols)
