@@ -227,15 +227,30 @@ def test_toxicity_learns_from_the_end_of_long_texts(spark):
     assert toxicity.score(docs(spark, [(999, "You zargle")]), model).first().score > 0.9
 
 
+def test_an_insult_of_three_examples_is_found(spark):
+    """Most toxic texts share two invented insults, three have another one; so do texts without a label, among much prose."""
+    rare = [i for i in range(0, 60, 3) if zlib.crc32(str(i).encode()) % 5][:3]
+    rows = [(i, prose(i, 80) + (" drubwit" if i in rare else " zargle frumpish" if i % 3 == 0 else "")) for i in range(1800)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    new = [(5000 + i, prose(5000 + i, 80) + (" drubwit" if i % 2 else "")) for i in range(40)]
+    model = toxicity.fit(docs(spark, rows), labels)
+    assert [c for _, c in sorted((r.doc_id, r.score >= 0.5) for r in toxicity.score(docs(spark, new), model).collect())] == [bool(i % 2) for i in range(40)]
+
+
 def test_block_index_equals_plain_cosine():
     rng = np.random.default_rng(3)
-    vectors = rng.random((700, 6)) * (rng.random((700, 6)) < 0.4)
-    vectors = vectors[vectors.any(axis=1)]
-    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    size = toxicity.BLOCK
-    at = [[np.flatnonzero(vectors[b * size:(b + 1) * size, t]) + b * size for b in range(-(-len(vectors) // size))] for t in range(6)]
-    model = {"postings": [[(a, vectors[a, t]) for a in row] for t, row in enumerate(at)],
-             "block_max": np.array([[vectors[a, t].max() if len(a) else 0 for a in row] for t, row in enumerate(at)])}
-    query = vectors[5]
-    got = [c for _, c in toxicity.nearest(model, tuple((t, w) for t, w in enumerate(query) if w), 10)]
-    assert np.allclose(got, np.sort(vectors @ query)[::-1][:10])
+    share = np.concatenate([np.full(40, 0.3), np.full(400, 0.01)])  # frequent and rare terms
+    examples = []
+    for i in range(900):
+        at = np.flatnonzero(rng.random(440) < share)
+        examples.append((at, rng.integers(1, 5, len(at)), i % 2))
+    model = toxicity.index(examples, rng.random(440) + 0.5)
+    vectors = np.zeros((900, 440))
+    vectors[np.repeat(np.arange(900), np.diff(model["begin"])), model["terms"]] = model["values"]
+    assert np.allclose(np.linalg.norm(vectors, axis=1)[[len(examples[i][0]) > 0 for i in model["order"]]], 1)
+    for query in rng.random((60, 440)) * (rng.random((60, 440)) < share):
+        query /= np.linalg.norm(query)
+        at = np.flatnonzero(query)
+        got = toxicity.nearest(model, at, query[at], 10)
+        assert np.allclose([c for _, c in got], np.sort(vectors @ query)[::-1][:10])
+        assert np.allclose([vectors[i] @ query for i, _ in got], [c for _, c in got])

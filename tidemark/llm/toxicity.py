@@ -1,27 +1,27 @@
 """Toxicity by the nearest labelled examples.
 
-A bounded sample of labelled texts gives the examples. Only terms that toxic
-texts use clearly more often than others count; each gets an inverse document
-frequency from all documents. A document's score is the vote of its nearest
-examples by exact TF-IDF cosine, weighted by similarity and by how common each
-class really is; the examples and similarities are returned as evidence.
-
-The nearest examples come from an inverted index in blocks. Each block stores
-the largest weight of every term in it, which bounds the cosine of all its
-examples; blocks are read from the highest bound down until no later one can
-hold a nearer example, so the result is exact.
-
-Defined results: null and empty texts, and texts without any such term, get
-the share of toxic texts among examples without one; repeated rows score
-alike; extra columns are ignored; without labels of both classes every score
-is 0.
+A bounded sample of labelled texts gives the examples. Every term of theirs counts,
+by its frequency in the text, its inverse document frequency over all documents, and
+how unevenly toxic and other examples use it, so that one rare insult outweighs much
+ordinary prose. A document's score is the vote of its nearest examples by exact cosine
+of these weights; near ones count far more than distant ones, and each class as much as
+its real share. The examples and similarities are returned as evidence.
+
+The nearest examples come from an inverted index in blocks. Rare and heavy terms are read
+first; for the others each block of examples stores their largest weights, which bound
+what they can still add. Only examples that could get among the nearest are compared in
+full, so the result is exact.
+
+Defined results: null and empty texts, and texts without any term of the examples, get
+the real share of toxic texts; repeated rows score alike; extra columns are ignored;
+without labels of both classes every score is 0. Terms that no example has can't bring
+a text nearer to any and are left out of its length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.labelled import held_out, training_sample
 from tidemark.sources.tables import read_table
 
-PER_CLASS = 3000  # labelled texts of each class at most
+PER_CLASS = 2000  # labelled texts of each class at most
 NEIGHBOURS = 15
-BLOCK = 128
-MIN_Z = 5.0  # how clearly toxic texts must use a term more often, in standard errors
-MIN_RATIO = 4.0  # and how many times as often
-BEGINNINGS = (4, 7)  # characters
-CACHED_WORDS = 500_000  # a task's word table starts anew beyond this size
+NEARNESS = 3  # the power of the cosine with which an example votes
+IMAGINED = 8  # examples
+BLOCK = 64
+RARE = 48  # terms that at most so many examples have are always read
 TERM_SPLIT = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -46,32 +45,11 @@ def words(text: str | None) -> list[str]:
     return (text or "").lower().encode("utf-8", "replace").translate(TERM_SPLIT).decode("utf-8", "replace").split()
 
 
-def terms(word: str) -> tuple[str, ...]:
-    """A word counts as itself and by how it begins, which joins its inflections and compounds."""
-    return (word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n))
-
-
-class Counted:
-    """Counts the chosen terms of texts, looking each distinct word up once."""
-
-    def __init__(self, chosen):
-        self.chosen, self.known = frozenset(chosen), {}
-
-    def __call__(self, text: str | None) -> dict[str, int]:
-        return self.among(Counter(words(text)))
-
-    def among(self, text_words: dict[str, int]) -> dict[str, int]:
-        """The same from a text's words and how often each occurs."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known, counts = self.known, {}
-        for word, n in text_words.items():
-            found = known.get(word)
-            if found is None:
-                found = known[word] = tuple(t for t in terms(word) if t in self.chosen)
-            for term in found:
-                counts[term] = counts.get(term, 0) + n
-        return counts
+def known_terms(numbers: dict[str, int], text_words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and counts of the known ones among a text's words."""
+    found = [(at, n) for word, n in text_words.items() if (at := numbers.get(word)) is not None]
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
 
 
 def word_counts(sample: DataFrame) -> list[tuple[dict[str, int], int, int]]:
@@ -87,36 +65,26 @@ def word_counts(sample: DataFrame) -> list[tuple[dict[str, int], int, int]]:
     return [(dict(zip(r.words, r.counts)), r.label, r.doc_id) for r in sorted(rows, key=lambda r: (r.place, r.label))]
 
 
-def telling_terms(sample: list[tuple[dict[str, int], int, int]]) -> list[str]:
-    """Terms that toxic texts use clearly more often than others."""
-    totals = Counter(label for _, label, _ in sample)
-    seen = {0: Counter(), 1: Counter()}
-    for text_words, label, _ in sample:
-        seen[label].update({t for word in text_words for t in terms(word)})
-    chosen = []
-    for term in seen[0].keys() | seen[1].keys():
-        a, b = seen[1][term], seen[0][term]
-        rate = (a + b) / (totals[0] + totals[1])
-        error = (rate * (1 - rate) * (1 / totals[0] + 1 / totals[1])) ** 0.5
-        a, b = a / totals[1], b / totals[0]
-        if error and a - b > MIN_Z * error and a > MIN_RATIO * b:
-            chosen.append(term)
-    return sorted(chosen)
-
-
-def document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, dict[str, int]]:
-    """The number of documents, and in how many each chosen term occurs."""
+def document_frequencies(docs: DataFrame, numbers: dict[str, int]) -> tuple[int, np.ndarray]:
+    """The number of documents, and in how many each known term occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, seen = Counted(chosen), Counter()
+        numbers, documents = shared.value, 0
+        seen = np.zeros(len(numbers) + 1, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(counted(text).keys())
-                seen[""] += 1  # no term is empty, so this counts documents
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["term", "documents"])
+                seen[[at for word in set(words(text)) if (at := numbers.get(word)) is not None]] += 1
+                documents += 1
+        seen[-1] = documents
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["term", "documents"])
 
-    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "term string, documents long")
-    found = {r.term: r.documents for r in counted.groupBy("term").agg(F.sum("documents").alias("documents")).collect()}
-    return found.pop("", 0), found
+    counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "term long, documents long")
+    found = counted.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    seen = np.zeros(len(numbers) + 1, dtype=np.int64)
+    seen[found["term"].to_numpy()] = found["documents"].to_numpy()
+    return int(seen[-1]), seen[:-1]
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> dict | None:
@@ -125,50 +93,86 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     sizes = Counter(c for _, c, _ in sample)
     if len(sizes) < 2:
         return None
+    numbers = {t: i for i, t in enumerate(sorted({word for text_words, _, _ in sample for word in text_words}))}
     # The sample holds as many texts of either class; votes are weighted back to the real shares.
     real = {r[0]: r[1] for r in labels.filter(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy(label).count().collect()}
-    weight = {c: real[c] / sizes[c] for c in sizes}
-    chosen = telling_terms(sample)
-    documents, seen = document_frequencies(docs, chosen)
-    idf = {t: np.log((1 + documents) / (1 + seen.get(t, 0))) + 1 for t in chosen}
-    place = {t: k for k, t in enumerate(chosen)}
-    rows, without, counted = [], {0: 0, 1: 0}, Counted(chosen)
-    for text_words, c, doc_id in sample:
-        counts = counted.among(text_words)
-        without[c] += not counts
-        if counts:
-            vector = np.zeros(len(chosen), dtype=np.float32)
-            for t, n in counts.items():
-                vector[place[t]] = (1 + np.log(n)) * idf[t]
-            rows.append((vector / np.linalg.norm(vector), c, doc_id))
-    # Examples that share their strongest term lie together, which keeps the blocks' bounds tight.
-    rows.sort(key=lambda r: (int(r[0].argmax()), float(r[0].max())))
-    vectors = np.array([r[0] for r in rows], dtype=np.float32).reshape(len(rows), len(chosen))
-    classes = np.array([r[1] for r in rows], dtype=np.int64)
-    postings = [[(at[at // BLOCK == b] if len(at := np.flatnonzero(vectors[:, t])) else at) for b in range(-(-len(rows) // BLOCK))] for t in range(len(chosen))]
-    return {
-        "idf": idf, "place": place, "classes": classes, "doc_ids": np.array([r[2] for r in rows]),
-        "votes": np.array([weight[c] for c in classes.tolist()]),
-        "postings": [[(at, vectors[at, t]) for at in row] for t, row in enumerate(postings)],
-        "block_max": np.array([[vectors[at, t].max() if len(at) else 0 for at in row] for t, row in enumerate(postings)]),
-        "none": (without[1] * weight[1] + 0.01) / (without[0] * weight[0] + without[1] * weight[1] + 1),
-    }
-
-
-def nearest(model: dict, query: tuple[tuple[int, float], ...], count: int) -> list[tuple[int, float]]:
-    """Places and cosines of the ``count`` nearest examples of a unit vector given as ``(term, weight)``."""
-    bounds = sum(w * model["block_max"][t] for t, w in query)
-    best: list[tuple[float, int]] = []
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(best) == count and bounds[block] < best[-1][0]:
+    documents, seen = document_frequencies(docs, numbers)
+    model = index([(*known_terms(numbers, text_words), c) for text_words, c, _ in sample], np.log((2 + documents) / (1 + seen)))
+    return model | {"numbers": numbers, "doc_ids": np.array([i for _, _, i in sample])[model["order"]],
+                    "votes": np.array([real[c] / sizes[c] for c in model["classes"].tolist()]), "none": real[1] / (real[0] + real[1])}
+
+
+def index(examples: list[tuple[np.ndarray, np.ndarray, int]], idf: np.ndarray) -> dict:
+    """The examples ``(terms, counts, class)`` as unit vectors, by example and by term, with the largest weights per block."""
+    classes = np.array([c for _, _, c in examples])
+    used = [np.bincount(np.concatenate([t for t, _, c in examples if c == k]), minlength=len(idf)) for k in (0, 1)]
+    sizes = np.bincount(classes, minlength=2)
+    share = sizes / len(examples)
+    rate = (used[0] + used[1] + 1) / (len(examples) + 2)
+    # How clearly the classes differ in using a term, in standard errors, and by what factor; a few imagined
+    # examples that use it as often as any keep single finds from counting much.
+    errors = np.abs(used[1] / sizes[1] - used[0] / sizes[0]) / np.sqrt(rate * (1 - rate) * (1 / sizes).sum())
+    usual = [(used[k] + IMAGINED * share[k]) / share[k] for k in (0, 1)]
+    weight = idf * errors * np.abs(np.log(usual[1] / usual[0])) + 1e-6
+    rows = [(t, (1 + np.log(n)) * weight[t]) for t, n, _ in examples]
+    # Examples with the same heaviest term lie together, which keeps the blocks' bounds tight.
+    order = np.array(sorted(range(len(rows)), key=lambda i: (int(rows[i][0][rows[i][1].argmax()]), i) if len(rows[i][0]) else (-1, i)))
+    rows = [(rows[i][0], rows[i][1] / np.linalg.norm(rows[i][1])) for i in order]
+    sizes = np.array([len(t) for t, _ in rows])
+    term, value = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
+    example = np.repeat(np.arange(len(rows)), sizes)
+    by_term = np.argsort(term, kind="stable")
+    length = np.bincount(term, minlength=len(idf))
+    frequent = np.cumsum(length > RARE) * (length > RARE) - 1  # a row of the table of largest weights; -1: none
+    most = np.zeros((int((length > RARE).sum()), -(-len(rows) // BLOCK)))
+    common = frequent[term] >= 0
+    np.maximum.at(most, (frequent[term[common]], example[common] // BLOCK), value[common])
+    return {"weight": weight, "order": order, "classes": classes[order], "begin": np.concatenate(([0], np.cumsum(sizes))), "terms": term, "values": value,
+            "lists": np.concatenate(([0], np.cumsum(length))), "list_examples": example[by_term], "list_values": value[by_term], "frequent": frequent, "most": most}
+
+
+def runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the given runs, one run after another."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def nearest(model: dict, at: np.ndarray, weights: np.ndarray, count: int) -> list[tuple[int, float]]:
+    """Places and cosines of the ``count`` nearest examples of a unit vector with these terms and weights."""
+    examples, scores = len(model["classes"]), np.zeros(len(model["classes"]))
+
+    def read(chosen: np.ndarray) -> None:
+        begin = model["lists"][at[chosen]]
+        size = model["lists"][at[chosen] + 1] - begin
+        place = runs(begin, size)
+        scores[:] += np.bincount(model["list_examples"][place], np.repeat(weights[chosen], size) * model["list_values"][place], examples)
+
+    frequent = model["frequent"][at]
+    read(np.flatnonzero(frequent < 0))
+    rest = np.flatnonzero(frequent >= 0)
+    most = model["most"][frequent[rest]] * weights[rest, None]
+    heavy = np.argsort(-most.max(axis=1, initial=0))
+    rest, most = rest[heavy], most[heavy]
+    done, step = 0, 8
+    while True:
+        # What the terms not read yet can add, for each block of examples.
+        bound = np.repeat(most[done:].sum(axis=0), BLOCK)[:examples]
+        least = np.partition(scores, -count)[-count] if examples > count else 0.0
+        open_places = np.flatnonzero((scores + bound >= least - 1e-9) & (scores + bound > 0))
+        if done >= len(rest) or len(open_places) <= 4 * count:
             break
-        scores = np.zeros(BLOCK)
-        for t, w in query:
-            at, weights = model["postings"][t][block]
-            scores[at - block * BLOCK] += w * weights
-        found = np.flatnonzero(scores)
-        best = sorted(best + [(float(scores[i]), int(-(i + block * BLOCK))) for i in found], reverse=True)[:count]
-    return [(-place, cosine) for cosine, place in best]
+        read(rest[done:done + step])
+        done, step = done + step, 2 * step
+    if done < len(rest) and len(open_places):
+        query = np.zeros(len(model["weight"]))
+        query[at] = weights
+        begin = model["begin"][open_places]
+        size = model["begin"][open_places + 1] - begin
+        place = runs(begin, size)
+        exact = np.bincount(np.repeat(np.arange(len(size)), size), query[model["terms"][place]] * model["values"][place], len(size))
+    else:
+        exact = scores[open_places]
+    best = np.lexsort((open_places, -exact))[:count]
+    return [(int(open_places[i]), float(exact[i])) for i in best if exact[i] > 0]
 
 
 def score(docs: DataFrame, model: dict | None, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -181,22 +185,19 @@ def score(docs: DataFrame, model: dict | None, neighbours: int = NEIGHBOURS) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        place, idf, counted = m["place"], m["idf"], Counted(m["place"])
 
-        @lru_cache(maxsize=50_000)
-        def judged(counts: tuple[tuple[str, int], ...]) -> tuple[float, list[dict]]:
-            if not counts or not len(m["classes"]):
+        def judged(text: str | None) -> tuple[float, list[dict]]:
+            at, counts = known_terms(m["numbers"], Counter(words(text)))
+            if not len(at):
                 return m["none"], []
-            raw = [(place[t], (1 + np.log(n)) * idf[t]) for t, n in counts]
-            norm = sum(w * w for _, w in raw) ** 0.5
-            near = nearest(m, tuple((t, w / norm) for t, w in raw), neighbours)
-            votes = [(c * m["votes"][i], m["classes"][i]) for i, c in near]
-            total = sum(v for v, _ in votes)
+            weights = (1 + np.log(counts)) * m["weight"][at]
+            near = nearest(m, at, weights / np.linalg.norm(weights), neighbours)
+            votes = [(c ** NEARNESS * m["votes"][i], m["classes"][i]) for i, c in near]
             evidence = [{"doc_id": int(m["doc_ids"][i]), "cosine": c, "toxic": int(m["classes"][i])} for i, c in near]
-            return (sum(v for v, c in votes if c) / total if total else m["none"]), evidence
+            return sum(v for v, c in votes if c) / sum(v for v, _ in votes), evidence
 
         for batch in batches:
-            found = [judged(tuple(sorted(counted(text).items()))) for text in batch.column(1).to_pylist()]
+            found = [judged(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([float(s) for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))],
