@@ -227,6 +227,18 @@ def test_toxicity_learns_from_the_end_of_long_texts(spark):
     assert toxicity.score(docs(spark, [(999, "You zargle")]), model).first().score > 0.9
 
 
+def test_scores_keep_their_mean_when_the_sample_is_balanced():
+    """Nine in ten texts are good; a sample with as many of each gives the same mean score as all of them."""
+    draw = np.random.default_rng(2)
+    good = np.arange(4000) % 10 > 0
+    rows = [(int(g), [float(x), 1.0]) for g, x in zip(good, draw.normal(size=4000) + good)]
+    few = [r for r in rows if not r[0]] + [r for r in rows if r[0]][:400]
+    for sample, shares in ((rows, None), (few, {0: 400, 1: 3600})):
+        weights = compression.curve(sample, shares)
+        mean = np.mean([1 / (1 + np.exp(-np.dot(x, weights))) for _, x in rows])
+        assert abs(mean - 0.9) < 0.01
+
+
 def test_an_insult_of_three_examples_is_found(spark):
     """Most toxic texts share two invented insults, three have another one; so do texts without a label, among much prose."""
     rare = [i for i in range(0, 60, 3) if zlib.crc32(str(i).encode()) % 5][:3]

@@ -1,5 +1,7 @@
 """Operators on web pages, on small rows made up for these tests."""
 
+import time
+
 from tidemark.llm import html_text, url_filter
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="page">
@@ -14,7 +16,7 @@ def test_main_text():
     assert html_text.main_text(PAGE) == "Café news\n\nFirst, para graph goes on.\n\nSecond <one>; it has more words, and stops.\n\nShort"
     plain = "<body><div><a href=x>One</a> <a href=y>Two</a></div><div><p>Long prose, with stops. And more, of it.</p><p>The end.</p></div>"
     assert html_text.main_text(plain) == "Long prose, with stops. And more, of it.\n\nThe end."
-    assert [html_text.main_text(x) for x in (None, "", "<p>cut <b", "<")] == ["", "", "cut <b", "<"]
+    assert [html_text.main_text(x) for x in (None, "", "<p>cut <b", "<")] == ["", "", "cut", "<"]
 
 
 def test_pages_of_nested_containers_keep_all_their_text():
@@ -38,6 +40,15 @@ def test_names_that_only_mention_an_aside_keep_the_article():
         assert html_text.main_text(page) == text
 
 
+def test_broken_markup_stays_out_of_the_text_and_is_read_fast():
+    assert html_text.main_text('<p class="a"b">Hello, you.<p title="x > y">1 < 2, and so on.</p><p <b>Bold</b> end.') == "Hello, you.\n\n1 < 2, and so on.\n\nBold end."
+    for broken in ("<p ", "<div x", '<p a="', "<div>", "<li><ul>", "</x", "<!x ", "<div a='b' c=\"d\" "):
+        page = broken * (1_000_000 // len(broken))
+        start = time.process_time()
+        assert "<" not in html_text.main_text(page)
+        assert time.process_time() - start < 2
+
+
 def test_extract_keeps_rows(spark):
     rows = [(1, None, None, 1), (2, "u", PAGE, 2), (2, "u", PAGE, 2)]
     out = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()

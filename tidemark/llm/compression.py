@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.labelled import held_out, training_sample
+from tidemark.llm.labelled import class_counts, held_out, training_sample
 from tidemark.sources.tables import read_table
 
 PER_CLASS = 3000  # labelled texts of each class at most
@@ -53,22 +53,34 @@ class Sizes:
         return (bad - good) / (good + bad) * 10, min(good, bad) / (len(data) + 20), 1.0
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method."""
+def logistic_fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; each row counts as often as ``counts`` says."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(w))
-        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge * w)
+        hessian = (x * (counts * (p * (1 - p) + 1e-9))[:, None]).T @ x + ridge * np.eye(len(w))
+        step = np.linalg.solve(hessian, x.T @ (counts * (y - p)) - ridge * w)
         w = w + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def fit(sample: DataFrame) -> tuple[bytes, bytes, list[float]] | None:
+def curve(measured: list[tuple[int, list[float]]], shares: dict[int, float] | None) -> list[float]:
+    """The logistic curve for ``(label, features)`` of a sample, with each class weighted to its real share."""
+    y = np.array([c for c, _ in measured])
+    counts = np.ones(len(y))
+    if shares:
+        for c in (0, 1):
+            counts[y == c] = len(y) * shares[c] / (sum(shares.values()) * max((y == c).sum(), 1))
+    return logistic_fit(np.array([x for _, x in measured]), y, counts).tolist()
+
+
+def fit(sample: DataFrame, shares: dict[int, float] | None = None) -> tuple[bytes, bytes, list[float]] | None:
     """Both dictionaries and the curve's weights; none without both classes.
 
+    ``shares`` are how common the classes really are, where the sample holds them in other proportions.
+
     Texts are compressed whole where they are read; only dictionaries and sizes come back.
     """
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -90,7 +102,7 @@ def fit(sample: DataFrame) -> tuple[bytes, bytes, list[float]] | None:
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.float64()))], names=["label", "features"])
 
     rest = sorted(tuple(r) for r in sample.filter("place % 2 = 0").mapInArrow(measure, "label int, features array<double>").collect())
-    return good, bad, logistic_fit(np.array([x for _, x in rest]), np.array([c for c, _ in rest])).tolist()
+    return good, bad, curve(rest, shares)
 
 
 def score(docs: DataFrame, model: tuple[bytes, bytes, list[float]] | None) -> DataFrame:
@@ -109,6 +121,7 @@ def score(docs: DataFrame, model: tuple[bytes, bytes, list[float]] | None) -> Da
 def query(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents, learned from labels outside the held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    model = fit(training_sample(docs, read_table(spark, folder, "labels"), "quality", PER_CLASS))
+    labels = read_table(spark, folder, "labels")
+    model = fit(training_sample(docs, labels, "quality", PER_CLASS), class_counts(labels, "quality"))
     return score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                      (F.col("score") >= 0.3).cast("int").alias("predicted"))

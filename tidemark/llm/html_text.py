@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,11 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: A tag ends at its ``>`` or, if that is missing, at the next tag; a quote only counts after an equals sign. Nothing
+#: is read twice (``*+``), so broken markup takes no longer than sound one.
+TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)"
+                    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)(?:>|(?=<)|\Z)|<[!?/][^<>]*+(?:>|(?=<)|\Z)", re.S | re.I)
+DEEPEST = 512  # open elements; further ones lie beside each other, as in browsers
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Names in a class, id or role that mark a container as no part of the article.
 ASIDE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
@@ -67,6 +71,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of linked text of each block outside of menus and the like."""
     # An open element is a list of its name and whether it is an aside, which an article further in can revoke.
     found, stack, parts, linked, links, articles = [], [], [], 0, 0, 0
+    opened: Counter[str] = Counter()  # the names on the stack
 
     def close_block() -> None:
         nonlocal parts, linked
@@ -74,6 +79,10 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             found.append((tuple(name for name, _ in stack), "".join(parts), linked, [e for e in stack if e[1]]))
         parts, linked = [], 0
 
+    def close(depth: int) -> None:
+        opened.subtract(name for name, _ in stack[depth:])
+        del stack[depth:]
+
     def text_until(end: int) -> None:
         nonlocal linked
         if end > at:
@@ -93,27 +102,26 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             parts.append(" ")
         elif token[2]:
             close_block()
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            if opened[name]:
+                close(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name))
         else:
             close_block()
-            if name in BLOCK_END and stack and stack[-1][0] == "p":
-                stack.pop()
+            if len(stack) == DEEPEST or name in BLOCK_END and stack and stack[-1][0] == "p":
+                close(len(stack) - 1)
             while stack and stack[-1][0] in ENDS.get(name, ()):
-                stack.pop()
+                close(len(stack) - 1)
             if name not in VOID:
-                open_names = {n for n, _ in stack}
-                within = bool(open_names & {"article", "main"})
+                within = bool(opened["article"] or opened["main"])
                 aside = name in NO_PROSE and not (name == "header" and within)
                 # Inside an article, a header holds its title, and further articles are comments or teasers.
-                if name not in ("body", "html", "main") and not (name == "article" and "article" not in open_names):
+                if name not in ("body", "html", "main") and not (name == "article" and not opened["article"]):
                     aside = aside or names_aside(token[4] or "", within)
                 if name == "main" or name == "article" and not articles:
                     for element in stack:
                         element[1] = False
                 articles += name == "article"
                 stack.append([name, aside])
+                opened[name] += 1
     text_until(len(page))
     close_block()
     kept = ((path, SPACE.sub(" ", html.unescape(text)).strip(), linked) for path, text, linked, above in found if not any(e[1] for e in above))

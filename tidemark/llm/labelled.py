@@ -27,3 +27,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = F.broadcast(parts[0].union(parts[1]).select("doc_id", "label", place.alias("place")))  # at most 2 * per_class ids
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return written(texts.join(chosen, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "label", "place", "text"), "labelled")
+
+
+def class_counts(labels: DataFrame, label: str) -> dict[int, int]:
+    """How many documents that aren't held out have each label."""
+    known = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    return {c: n for c, n in known.groupBy(F.col(label).cast("int")).count().collect()}

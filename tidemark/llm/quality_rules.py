@@ -2,9 +2,10 @@
 
 Each rule votes good, bad or abstains on a document. Expectation-maximisation
 over the counts of vote patterns (at most 3 to the power of the number of
-rules, whatever the corpus) estimates how common good documents are and how
-each rule votes on good and on bad ones. The posterior probability of quality
-then replaces a filter that every rule must pass.
+rules, whatever the corpus) estimates how often each rule is right, starting
+from a first guess that keeps its weight and from an expected share of good
+documents, which is a parameter. The posterior probability of quality then
+replaces a filter that every rule must pass.
 
 Only DataFrame functions touch the documents; each text is split and measured
 once, and the small measures are stored for the two steps that need them.
@@ -93,8 +94,8 @@ def votes(m: Column) -> dict[str, Column]:
         "exclamations": against(share("n_exclamations") > 0.2),
         "repeated_words": against(share("n_repeat_words") > 0.2),
         "repeated_lines": against(share("n_dup_lines") > 0.05),
-        # Long texts reuse words, so variety is judged only up to a few thousand words.
-        "variety": against((share("n_distinct_words") < 0.25) & (n < 3000)),
+        # The longer a text, the more it reuses words: from some length on, new words grow only with a power of it.
+        "variety": against(m["n_distinct_words"] < F.least(0.25 * n, 6.15 * F.pow(n, F.lit(0.6)))),
         "word_length": against((m["word_chars"] < 2.5 * n) | (m["word_chars"] > 15 * n)),
     }
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.labelled import held_out, training_sample
+from tidemark.llm.labelled import class_counts, held_out, training_sample
 from tidemark.sources.tables import read_table
 
 PER_CLASS = 2000  # labelled texts of each class at most
@@ -95,7 +95,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
         return None
     numbers = {t: i for i, t in enumerate(sorted({word for text_words, _, _ in sample for word in text_words}))}
     # The sample holds as many texts of either class; votes are weighted back to the real shares.
-    real = {r[0]: r[1] for r in labels.filter(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy(label).count().collect()}
+    real = class_counts(labels, label)
     documents, seen = document_frequencies(docs, numbers)
     model = index([(*known_terms(numbers, text_words), c) for text_words, c, _ in sample], np.log((2 + documents) / (1 + seen)))
     return model | {"numbers": numbers, "doc_ids": np.array([i for _, _, i in sample])[model["order"]],

@@ -26,18 +26,27 @@ LENGTHS = (3, 4, 5)
 #: Host and path of each rule, and whether it allows or blocks.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-#: Small table of labelled URLs: ordinary sites, then spam, gambling, adult, tracking and pharmacy sites.
-ALLOWED = """city-library.test/events/12 www.river-news.test/2024/local/story.html blog.gardening.test/tomatoes
-recipes.kitchen.test/soup/3 docs.compiler.test/en/guide university.test/physics/course museum.test/visit weather.test/north
-m.daily-herald.test/sport/9 history-notes.test/fr/401 wiki.open-maps.test/de/88 forum.cyclists.test/thread/7120
-www.school-board.test/en/55 blog.mountains.test/es/77 science-letters.test/paper/5 poems.test/en/31 trains.test/times
-www.hospital.test/contact health-office.test/advice books.test/en/640 the-other.test/en/18 m.theatre.test/en/204
-thornhill.test/fr/93 www.tinsmith.test/de/512 blog.thatcher.test/en/77 northern.test/en/9 station.test/es/302 an-island.test/en/4""".split()
-BLOCKED = """casino-royal.test/play casino-win.test/en/4 www.win-casino-bonus.test/slots free-bets.test/en/9 free-bets-now.test/join
-best-bets-online.test/odds cheap-pills.test/buy cheap-pills-online.test/en/3 www.pills-discount.test/order cheap-watches.test/sale
-spam-farm.test/en/77 link-farm.test/page/9 m.spam-links.test/fr/2 ads-track.test/click ads-tracker.test/pixel track-ads-now.test/c
-adult-x.test/en/5 adult-videos.test/watch www.x-adult-cams.test/live poker-casino.test/de/8 free-casino-spins.test/win
-blog.cheap-pills-shop.test/es/6 ads.track-clicks.test/r free-adult.test/en/1 spam-offers.test/deal m.free-bets-casino.test/fr/7""".split()
+#: Small table of labelled URLs. The names are made up from words that such sites use: first ordinary ones, then sites for
+#: gambling, adult content, medicine without prescription, link spam, tracking and doubtful offers.
+ALLOWED = """city-library.test/events/12 www.river-news.test/2024/local/story.html gardening.test/tomatoes recipes.kitchen.test/soup/3
+docs.compiler.test/en/guide university.test/physics/course museum.test/visit weather.test/north daily-herald.test/sport/9 wiki.maps.test/de/88
+history-notes.test/fr/401 forum.cyclists.test/thread/7120 school-board.test/en/55 mountains.test/es/77 science-letters.test/paper/5
+poems.test/en/31 trains.test/times hospital.test/contact health-office.test/advice bookshop.test/en/640 theatre.test/en/204
+bakery.test/bread village-hall.test/hire orchestra.test/season aquarium.test/fish solar-energy.test/panels carpenter.test/oak
+blog.traveller.test/lisbon football-club.test/fixtures open-data.test/tables harbour.test/ferry astronomy.test/moon choir.test/join
+tax-advice.test/forms law-review.test/essay languages.test/verbs chess.test/openings farmers-market.test/stalls insurance.test/claims
+mathematics.test/proofs photo-club.test/gallery radio.test/schedule bridge-engineering.test/steel nursery.test/plants vineyard.test/tour
+adventure.test/trails address-book.test/help trackside.test/cafe betony.test/herbs winter-walks.test/map shopping-street.test/opening""".split()
+BLOCKED = """grand-casino.test/play casinolive.test/tables www.mega-casino.test/bonus online-casino-games.test/en/2 lucky-slots.test/spin
+jackpot-slots.test/win poker-room.test/deal videopoker.test/play sportsbetting.test/odds www.betting-tips.test/today bet-tonight.test/live
+superbets.test/join horse-bets.test/odds roulette-wheel.test/spin bingo-jackpot.test/play adult-dating.test/meet www.adultcams.test/live
+adult-movies.test/watch porn-tube.test/video pornlist.test/top xxx-clips.test/hot xxxcams.test/live sex-chat.test/girls nude-photos.test/hot
+escort-girls.test/book diet-pills.test/order sleeping-pills.test/buy www.pillshop.test/cart viagra-express.test/buy cialis-order.test/now
+pharmacy-no-prescription.test/buy steroids-shop.test/order spam-links.test/page/9 www.spamblog.test/post/7 link-spam.test/add buy-backlinks.test/seo
+seo-links.test/directory popup-ads.test/show ads-network.test/serve www.adserver.test/banner ads.banners.test/click clicktracker.test/pixel
+tracking-pixel.test/t.gif user-tracking.test/collect ad-tracking.test/r cheap-watches.test/sale replica-handbags.test/cheap cheapmeds.test/buy
+free-iphone.test/claim free-gift-cards.test/win get-rich-fast.test/now payday-loans.test/apply instant-loan.test/cash miracle-cure.test/order
+cracked-software.test/download free-keygen.test/crack warez.test/download""".split()
 
 
 def host(url: Column) -> Column:
