@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BUCKETS = 4096
+BUCKETS = 8192
 LENGTHS = (3, 4, 5)
 #: Host and path of each rule, and whether it allows or blocks.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -49,6 +49,12 @@ free-iphone.test/claim free-gift-cards.test/win get-rich-fast.test/now payday-lo
 cracked-software.test/download free-keygen.test/crack warez.test/download""".split()
 
 
+#: What sites of either kind have around their names.
+PREFIXES = ("", "www.", "", "m.", "", "blog.")
+DOMAINS = (".com", ".net", ".org", ".co.uk", ".info", ".example.com", ".example.net", ".hosting.com", ".de", ".io")
+COMMON_PATHS = ("", "en/1/", "index.html", "de/2/", "fr/3/", "es/4/", "page/5")
+
+
 def host(url: Column) -> Column:
     """What stands between the first ``://`` and the path, with A-Z lower-cased."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER)
@@ -76,8 +82,18 @@ def features(host_name: Column, url_path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``url, blocked``: the small table to learn from."""
-    return spark.createDataFrame([(f"https://{u}", 0.0) for u in ALLOWED] + [(f"https://{u}", 1.0) for u in BLOCKED], "url string, blocked double")
+    """``url, blocked``: the small table to learn from.
+
+    Every site stands under several domains and with several paths, so that what sites of all kinds have in common,
+    such as ``www.`` or ``.com``, doesn't speak for or against one.
+    """
+    rows = []
+    for i, (url, blocked) in enumerate([(u, 0.0) for u in ALLOWED] + [(u, 1.0) for u in BLOCKED]):
+        site, _, rest = url.replace("www.", "").partition(".test/")
+        for k in range(6):
+            page = rest if k % 3 == 0 else COMMON_PATHS[(i + k) % len(COMMON_PATHS)]
+            rows.append((f"https://{PREFIXES[(i + k) % len(PREFIXES)]}{site}{DOMAINS[(i + 5 * k) % len(DOMAINS)]}/{page}", blocked))
+    return spark.createDataFrame(rows, "url string, blocked double")
 
 
 def train(labelled: DataFrame) -> tuple[float, list[float]]:
