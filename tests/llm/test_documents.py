@@ -167,6 +167,25 @@ def test_surrogates_that_hit_a_real_entity_move_on(spark):
     assert len(set(final)) == 100 and not real & set(final)
 
 
+def test_a_shape_full_of_real_entities_ends(spark):
+    """All addresses of four digits occur, so every surrogate is somebody's; they still are distinct."""
+    found = spark.range(10_000).select(F.lit("address").alias("kind"), F.concat_ws(".", *[
+        (F.floor(F.col("id") / 10 ** k) % 10).cast("string") for k in range(4)]).alias("entity"))
+    assert surrogates.colliding(found, b"key", last_turn=2).count() == 0
+
+
+def test_people_and_addresses_keep_their_surrogate_in_every_mention(spark):
+    text = ("Mrs. Anna Miller wrote. Later Miller left, and MRS. Smith, Mr. O'Brien-Jones and Mr. Lee met Mrs. Miller. O'Brien-Jones too. "
+            "User@Mail.com, user@mail.com, USER@MAIL.COM")  # invented people and addresses
+    (row,) = surrogates.pseudonymise(spark.createDataFrame([(text, "x", 1)], "text string, later string, turns int"), b"key").collect()
+    out = row.text
+    assert not re.search(r"Anna Miller|\bMiller|Brien|Jones|Lee\b|mail\.com", out, re.I) and (row.later, row.turns) == ("x", 1)
+    woman = re.search(r"^Mrs\. (\w+) wrote\. Later (\w+) left.* met Mrs\. (\w+)\.", out)
+    assert len(set(woman.groups())) == 1 and woman[1].startswith(surrogates.GIVEN["woman", "latin"])
+    mails = re.findall(r"\S+@[\w.]+", out)
+    assert mails[0] == mails[1] and mails[2] == mails[1].upper()
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
