@@ -134,6 +134,13 @@ def test_contaminated_finds_edited_copies_however_many(spark, copies):
     assert {r.doc_id for r in found.collect()} == set(range(copies))
 
 
+def test_items_of_one_or_two_words_are_found(spark):
+    items = spark.createDataFrame([(1, "hello world"), (2, "Zyx"), (3, "..."), (4, prose(7, 30))], "item_id long, text string")
+    rows = [(1, "please say hello world now to all"), (2, "Hello, world!"), (3, "hello there world"), (4, "zyx"), (5, prose(7, 30))]
+    found = decontamination.contaminated(docs(spark, rows), items, min_score=0.9).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 2), (5, 4)}
+
+
 def test_alignment_score():
     item = np.arange(10, dtype=np.uint64)
     assert decontamination.align(item, np.arange(3, 20, dtype=np.uint64))[0] == pytest.approx(0.7)

@@ -16,7 +16,7 @@ documents; document texts are never shuffled. Words are runs of characters
 other than white space and ASCII punctuation, in lower case.
 
 Defined results: null or empty texts and items match nothing; repeated rows
-match alike; items with fewer words than a seed are compared as one seed;
+match alike; items with fewer words than a seed are seeds of their own length;
 extra columns are ignored; without items or documents there are no matches.
 """
 
@@ -53,6 +53,14 @@ def item_blocks(items: DataFrame, chars: int) -> Iterator[list[tuple[int, str]]]
         yield block
 
 
+def by_width(block: list[tuple[int, str]], n: int) -> list[tuple[int, list[tuple[int, str]]]]:
+    """The items by the length of their seeds: ``n`` words, or all words of an item that has fewer."""
+    groups: dict[int, list[tuple[int, str]]] = {}
+    for item in block:
+        groups.setdefault(min(n, len(item[1].lower().encode("utf-8", "replace").translate(PUNCTUATION).split())), []).append(item)
+    return sorted((width, items) for width, items in groups.items() if width)
+
+
 class Seeds:
     """Sorted seed hashes of a block, each with the items and places where it occurs."""
 
@@ -145,8 +153,8 @@ def contaminated(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     result = spark.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
-    for block in item_blocks(items, block_chars):
-        shared = spark.sparkContext.broadcast(Seeds(block, seed_words).plain())
+    for width, block in ((w, b) for whole in item_blocks(items, block_chars) for w, b in by_width(whole, seed_words)):
+        shared = spark.sparkContext.broadcast(Seeds(block, width).plain())
         result = result.union(texts.mapInArrow(
             lambda batches, s=shared: _matches(batches, s.value, min_score),
             "doc_id long, item_id long, score double, end_word long"))

@@ -35,8 +35,8 @@ PER_CLASS = 2000  # labelled texts of each class at most
 NEIGHBOURS = 15
 NEARNESS = 3  # the power of the cosine with which an example votes
 IMAGINED = 8  # examples
-BLOCK = 64
-RARE = 48  # terms that at most so many examples have are always read
+BLOCK = 128
+RARE = 200  # terms that at most so many examples have are always read
 TERM_SPLIT = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -152,7 +152,7 @@ def nearest(model: dict, at: np.ndarray, weights: np.ndarray, count: int) -> lis
     most = model["most"][frequent[rest]] * weights[rest, None]
     heavy = np.argsort(-most.max(axis=1, initial=0))
     rest, most = rest[heavy], most[heavy]
-    done, step = 0, 8
+    done, step = 0, 32
     while True:
         # What the terms not read yet can add, for each block of examples.
         bound = np.repeat(most[done:].sum(axis=0), BLOCK)[:examples]
