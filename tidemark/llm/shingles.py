@@ -14,7 +14,7 @@ import numpy as np
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Lower-cased UTF-8 texts in runs of a few megabytes, each with the index of its first text."""
+    """Lower-cased UTF-8 texts in runs of about a megabyte, each with the index of its first text."""
     first, size, run = 0, 0, []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace").lower()
