@@ -77,6 +77,13 @@ def test_sampled_windows_are_contiguous_and_repeatable(spark):
     assert min(starts.values()) >= 0 and max(i for *_, i in rows) <= 28 and len(set(starts.values())) > 5
 
 
+def test_sampled_windows_are_written_out_after_the_join(spark):
+    """Windows hold many times the rows of their series, so a join must not have to broadcast or shuffle them."""
+    train = spark.range(30).selectExpr("'A' AS symbol", "id AS row_index", "timestamp_ntz'2018-12-11 09:30:00' AS date_col")
+    plan = B.sample_sequences(train, draws=4, length=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan[plan.index("Join"):]
+
+
 def test_each_bar_takes_the_latest_article(spark):
     articles = spark.createDataFrame([
         (1, "2018-12-11 09:30:40", "first"), (2, "2018-12-11T09:31:10-05:00", "second"), (3, "2018-12-11T09:31:10-05:00", "same second"),
