@@ -7,6 +7,7 @@ from tidemark.session import scratch_path
 
 STREAMED = [
     "decode_envelopes",
+    "ingest_posts",
 ]
 
 
