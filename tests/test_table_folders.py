@@ -8,6 +8,7 @@ from tidemark.session import scratch_path
 STREAMED = [
     "decode_envelopes",
     "ingest_posts",
+    "dedupe_redeliveries",
 ]
 
 
