@@ -9,6 +9,7 @@ STREAMED = [
     "decode_envelopes",
     "ingest_posts",
     "dedupe_redeliveries",
+    "posts_per_minute_stream",
 ]
 
 
