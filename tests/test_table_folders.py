@@ -10,6 +10,7 @@ STREAMED = [
     "ingest_posts",
     "dedupe_redeliveries",
     "posts_per_minute_stream",
+    "live_posts_by_bar",
 ]
 
 
