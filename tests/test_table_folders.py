@@ -11,6 +11,7 @@ STREAMED = [
     "dedupe_redeliveries",
     "posts_per_minute_stream",
     "live_posts_by_bar",
+    "reject_malformed_messages",
 ]
 
 
