@@ -12,6 +12,7 @@ STREAMED = [
     "posts_per_minute_stream",
     "live_posts_by_bar",
     "reject_malformed_messages",
+    "live_forecast",
 ]
 
 
