@@ -13,6 +13,7 @@ STREAMED = [
     "live_posts_by_bar",
     "reject_malformed_messages",
     "live_forecast",
+    "stream_append_restart",
 ]
 
 
