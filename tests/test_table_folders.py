@@ -14,6 +14,7 @@ STREAMED = [
     "reject_malformed_messages",
     "live_forecast",
     "stream_append_restart",
+    "stream_counts",
 ]
 
 
