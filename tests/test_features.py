@@ -35,6 +35,15 @@ def test_grams_of_a_document_in_many_rows(spark):
         assert got and got == counted(X.doc_grams(whole, ["date_col"], "text", lo, hi))
 
 
+def test_texts_are_cleaned_once_for_all_grams(spark):
+    """Grams are read several times, so their plan starts from stored tokens and cleans no text."""
+    texts = spark.createDataFrame([(0, 0, 0, 0, "0", "red sun"), (0, 1, 1, 1, "1", "blue sun")], TEXTS)
+    whole = spark.createDataFrame([(0, "red sun blue sun")], "date_col int, text string")
+    for grams in (FE.post_grams(texts, 1, 2), X.doc_grams(whole, ["date_col"], "text", 1, 2)):
+        plan = grams._jdf.queryExecution().optimizedPlan().toString()
+        assert grams.count() == 7 and "regexp" not in plan
+
+
 def test_texts_on_bars_hold_what_posts_by_bar_joins(spark, odd_dir):
     posts, spine = (spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")) for t in ("post_exports", "minute_bars"))
     spine = price_spine(spine).checkpoint()

@@ -58,8 +58,8 @@ def tokens(clean: Column) -> Column:
 
 def remove_stop_words(toks: Column, stop_words: Sequence[str]) -> Column:
     """Drop tokens equal to a stop word (case-insensitively), keeping order and repeats."""
-    stop = F.array(*[F.lit(w.lower()) for w in stop_words])
-    return F.filter(toks, lambda t: ~F.array_contains(stop, F.lower(t)))
+    stop = [w.lower() for w in stop_words]
+    return F.filter(toks, lambda t: ~F.lower(t).isin(stop))
 
 
 def ngrams(toks: Column, n: int) -> Column:

@@ -10,13 +10,15 @@ most ``vocab_size`` rows per order).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import text as T
-from tidemark.functions.hashing import signed_bucket
+from tidemark.functions.hashing import bucket_and_sign, md5_prefix_signed
+from tidemark.sources.tables import stored
 
 N_FEATURES = 75_000
 VOCAB_SIZE = 50_000
@@ -33,17 +35,33 @@ def _gram_tokens(text: str, stop_words: Sequence[str] | None, clean: bool = True
     return T.remove_stop_words(T.tokens(body), stop) if stop else T.tokens(body)
 
 
+def _grams(docs: DataFrame, keys: Sequence[str], tokens: str, following: Column | None, lo: int, hi: int) -> DataFrame:
+    """``keys, n, gram`` of every gram that begins in ``tokens``; it may run on into the tokens ``following`` them."""
+    keys = list(keys)
+    whole = F.col(tokens) if following is None else F.concat(tokens, following)
+    places = docs.select(*keys, F.size(tokens).alias("__own"), whole.alias("__all")).where(F.col("__own") > 0)
+    # One row per token with the tokens after it, null past the end; then one row per gram.
+    ahead = [F.slice("__all", i + 1, F.col("__own")).alias(f"t{i}") for i in range(hi)]
+    places = places.select(*keys, F.inline(F.arrays_zip(*ahead)))
+    grams = [F.struct(F.lit(n).alias("n"), reduce(lambda gram, i: F.concat(gram, F.lit(" "), f"t{i}"), range(1, n), F.col("t0")).alias("gram"))
+             for n in range(lo, hi + 1)]
+    return places.select(*keys, F.inline(F.array(*grams))).where(F.col("gram").isNotNull())
+
+
 def grams_across_rows(texts: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], text: str, lo: int, hi: int,
                       stop_words: Sequence[str] | None = None) -> DataFrame:
     """:func:`doc_grams` of documents whose text lies in many rows, without joining it.
 
     A document is the rows of one ``keys`` value in the order of ``bucket`` and ``order``; texts are cleaned one by
-    one. Each row forms the grams that begin in it, for which it needs the first ``hi - 1`` tokens after it: from the next
-    rows of its bucket, or from the next buckets, of which only their first tokens are read.
+    one, and once: their tokens are stored. Each row forms the grams that begin in it, for which it needs the first
+    ``hi - 1`` tokens after it: from the next rows of its bucket, or from the next buckets, of which only their first
+    tokens are read.
     """
     keys, ahead = list(keys), max(hi - 1, 1)
-    rows = texts.select(*keys, bucket, *order, _gram_tokens(text, stop_words).alias("__tok")).where(F.size("__tok") > 0)
-    rows = rows.withColumn("__head", F.slice("__tok", 1, ahead))
+    rows = stored(texts.select(*keys, bucket, *order, _gram_tokens(text, stop_words).alias("__tok")), "tokens").where(F.size("__tok") > 0)
+    # A row grows to many grams, so a fixed number of partitions keeps rows from being merged into few tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, *keys, bucket).withColumn("__head", F.slice("__tok", 1, ahead))
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     rows = rows.select(*keys, bucket, "__tok", "__head", F.row_number().over(within).alias("__place"),
                        F.flatten(F.collect_list("__head").over(within.rowsBetween(1, ahead))).alias("__next"))
@@ -51,35 +69,33 @@ def grams_across_rows(texts: DataFrame, keys: Sequence[str], bucket: str, order:
     begins = rows.where(F.col("__place") <= ahead).groupBy(*keys, bucket).agg(F.slice(F.flatten(heads), 1, ahead).alias("__first"))
     later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, ahead)
     begins = begins.select(*keys, bucket, F.flatten(F.collect_list("__first").over(later)).alias("__later"))
-    following = F.slice(F.concat("__next", "__later"), 1, hi - 1) if hi > 1 else F.array().cast("array<string>")
-    joined = rows.join(begins, [*keys, bucket]).select(*keys, F.size("__tok").alias("__own"), F.concat("__tok", following).alias("__tok"))
-    grams = F.filter(T.ngrams_by_order(F.col("__tok"), lo, hi), lambda g: g["position"] < F.col("__own"))
-    return joined.select(*keys, F.explode(grams).alias("__g")).select(*keys, F.col("__g.n").alias("n"), F.col("__g.gram").alias("gram"))
+    return _grams(rows.join(begins, [*keys, bucket]), keys, "__tok", F.slice(F.concat("__next", "__later"), 1, ahead), lo, hi)
 
 
 def doc_grams(docs: DataFrame, keys: Sequence[str], text: str, lo: int, hi: int,
               stop_words: Sequence[str] | None = None, clean: bool = True) -> DataFrame:
     """One row per gram occurrence: keys, n, gram. Text is cleaned, tokenised and stop words removed."""
-    staged = docs.select(*keys, _gram_tokens(text, stop_words, clean).alias("__tok"))
-    exploded = staged.select(*keys, F.explode(T.ngrams_by_order(F.col("__tok"), lo, hi)).alias("__g"))
-    return exploded.select(*keys, F.col("__g.n").alias("n"), F.col("__g.gram").alias("gram"))
+    return _grams(stored(docs.select(*keys, _gram_tokens(text, stop_words, clean).alias("__tok")), "tokens"), keys, "__tok", None, lo, hi)
 
 
 def l2_normalize(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Divide each document's values by its Euclidean norm (documents are whole groups of ``keys``)."""
-    norms = rows.groupBy(*keys).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("__norm"))
+    """Divide each document's values by its Euclidean norm (documents are whole groups of ``keys``).
+
+    The norms are stored, so that Spark knows their size and leaves the values where they are if the norms are few.
+    """
+    norms = stored(rows.groupBy(*keys).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("__norm")), "norms")
     return (rows.join(norms, list(keys), "inner")
             .withColumn(value, F.col(value) / F.col("__norm")).drop("__norm"))
 
 
 def hashed_tf(grams: DataFrame, keys: Sequence[str], n_features: int = N_FEATURES) -> DataFrame:
     """Signed feature hashing: per document and bucket the sum of gram signs, L2-normalised; zeros dropped."""
-    bucket, sign = signed_bucket(F.col("gram"), n_features)
-    raw = (grams.select(*keys, bucket.alias("bucket"), sign.alias("__s"))
+    bucket, sign = bucket_and_sign(F.col("__h"), n_features)
+    raw = (grams.select(*keys, md5_prefix_signed(F.col("gram")).alias("__h")).select(*keys, bucket.alias("bucket"), sign.alias("__s"))
            .groupBy(*keys, "bucket").agg(F.sum("__s").alias("value"))
            .where(F.col("value") != 0))
     # Norms, document frequencies and weights all read these rows; stored, the grams are formed once.
-    return l2_normalize(raw.checkpoint(), keys)
+    return l2_normalize(stored(raw, "text-counts"), keys)
 
 
 def smooth_idf(doc_freq: DataFrame, n_docs: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparse import minute_of, wall_clock_time
 from tidemark.operators.asof import asof_join
+from tidemark.sources.tables import stored
 
 TRACKED_SYMBOL = "KQZN"
 
@@ -83,10 +84,11 @@ def texts_on_bars(posts: DataFrame, spine: DataFrame, symbol: str = TRACKED_SYMB
 
     Returns the bars (``date_col, tweet_count, stock_price_col``) and the texts (``date_col, minute, created_ts,
     id_number, id_str, text``), which follow one another in that order. A bar's text is never gathered in one row.
+    Posts are made distinct and timed once, and minutes matched once: both are stored.
     """
-    p = post_minutes(posts).withColumn("id_number", F.col("id_str").try_cast("decimal(38,0)"))
+    p = stored(post_minutes(posts).withColumn("id_number", F.col("id_str").try_cast("decimal(38,0)")), "timed-posts")
     span = p.agg(F.min("post_minute").alias("lo"), F.max("post_minute").alias("hi")).where(F.col("lo").isNotNull())
-    minutes = asof_forward_bins(_minute_range(span), spine, symbol).where(F.col("date_col").isNotNull())
+    minutes = stored(asof_forward_bins(_minute_range(span), spine, symbol).where(F.col("date_col").isNotNull()), "minutes")
     counts = p.groupBy(F.col("post_minute").alias("minute")).agg(F.count(F.lit(1)).alias("n"))
     bars = minutes.join(counts, "minute", "left").groupBy("date_col").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tweet_count"), F.min("stock_price_col").alias("stock_price_col"))
