@@ -44,6 +44,15 @@ def test_texts_are_cleaned_once_for_all_grams(spark):
         assert grams.count() == 7 and "regexp" not in plan
 
 
+def test_counts_are_made_of_vocabulary_grams_alone(spark):
+    """A gram outside the vocabulary is left out before counts per document are made."""
+    grams = spark.createDataFrame([(0, 1, "sun"), (0, 1, "sun"), (1, 1, "sun"), (1, 1, "red")], "date_col int, n int, gram string")
+    counts = X.vocabulary_tf(grams, ["date_col"], [1], 1)
+    assert sorted(map(tuple, counts.collect())) == [(0, 1, "sun", 0, 2), (1, 1, "sun", 0, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.rindex("Join")
+
+
 def test_texts_on_bars_hold_what_posts_by_bar_joins(spark, odd_dir):
     posts, spine = (spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")) for t in ("post_exports", "minute_bars"))
     spine = price_spine(spine).checkpoint()

@@ -127,14 +127,15 @@ def tfidf_l2(tf: DataFrame, keys: Sequence[str], n_docs: DataFrame, doc_weight:
     return l2_normalize(weighted.select(*cols), keys)
 
 
-def top_vocabulary(counts: DataFrame, orders: Sequence[int], vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Per order n, the ``vocab_size`` grams with the highest total count (ties by gram), ranked from 0.
+def top_vocabulary(grams: DataFrame, orders: Sequence[int], vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """Per order n, the ``vocab_size`` grams that occur most often (ties by gram), ranked from 0.
 
     Each order is a bounded top-k (partial top-k per partition, then a merge
     of at most ``vocab_size`` rows per partition), never a sort of all grams
     in one task.
     """
-    totals = counts.groupBy("n", "gram").agg(F.sum("count").alias("__total"))
+    # Every order reads the totals; stored, the grams are counted once.
+    totals = stored(grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("__total")), "gram-totals")
     parts = [totals.where(F.col("n") == n).orderBy(F.col("__total").desc(), F.col("gram").asc()).limit(vocab_size)
              for n in orders]
     top = parts[0]
@@ -146,10 +147,13 @@ def top_vocabulary(counts: DataFrame, orders: Sequence[int], vocab_size: int = V
 
 def vocabulary_tf(grams: DataFrame, keys: Sequence[str], orders: Sequence[int],
                   vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Per document, order and vocabulary gram: rank and count."""
-    counts = grams.groupBy(*keys, "n", "gram").agg(F.count(F.lit(1)).alias("count")).checkpoint()
-    vocab = top_vocabulary(counts, orders, vocab_size)
-    return counts.join(F.broadcast(vocab), ["n", "gram"], "inner").select(*keys, "n", "gram", "rank", "count")
+    """Per document, order and vocabulary gram: rank and count.
+
+    Most long grams occur once or twice, so counts per document are made of vocabulary grams alone.
+    """
+    vocab = stored(top_vocabulary(grams, orders, vocab_size), "vocabulary")
+    ranked = grams.join(F.broadcast(vocab), ["n", "gram"]).groupBy(*keys, "n", "rank").agg(F.count(F.lit(1)).alias("count"))
+    return ranked.join(F.broadcast(vocab), ["n", "rank"]).select(*keys, "n", "gram", "rank", "count")
 
 
 def idf_min_doc_freq(vtf: DataFrame, keys: Sequence[str], n_docs: DataFrame, min_doc_freq: int = 5) -> DataFrame:
