@@ -53,6 +53,14 @@ def test_counts_are_made_of_vocabulary_grams_alone(spark):
     assert plan.index("Aggregate") < plan.rindex("Join")
 
 
+def test_weights_read_stored_counts(spark):
+    """Document frequencies and weights both read the counts, which are made once."""
+    counts = spark.createDataFrame([(bar, 1, "SUN", 0, 2) for bar in range(3)], "date_col int, n int, gram string, rank int, count long")
+    weights = X.idf_min_doc_freq(counts.withColumn("gram", F.regexp_replace(F.lower("gram"), "u", "o")), ["date_col"], spark.sql("SELECT 5D AS n_docs"), 3)
+    assert [(r.gram, r.value) for r in weights.collect()] == [("son", pytest.approx(2 * math.log(6 / 4)))] * 3
+    assert "regexp" not in weights._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_texts_on_bars_hold_what_posts_by_bar_joins(spark, odd_dir):
     posts, spine = (spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")) for t in ("post_exports", "minute_bars"))
     spine = price_spine(spine).checkpoint()

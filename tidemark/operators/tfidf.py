@@ -158,6 +158,8 @@ def vocabulary_tf(grams: DataFrame, keys: Sequence[str], orders: Sequence[int],
 
 def idf_min_doc_freq(vtf: DataFrame, keys: Sequence[str], n_docs: DataFrame, min_doc_freq: int = 5) -> DataFrame:
     """``count * ln((N + 1) / (df + 1))``, or 0 for grams found in fewer than ``min_doc_freq`` documents."""
+    # Document frequencies and weights both read the counts; stored, they are made once.
+    vtf = stored(vtf, "vocabulary-counts")
     df = vtf.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("df"))
     df = df.withColumn("__one", F.lit(1)).join(F.broadcast(n_docs.withColumn("__one", F.lit(1))), "__one")
     idf = df.select("n", "gram", F.when(F.col("df") < min_doc_freq, F.lit(0.0))
