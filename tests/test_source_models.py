@@ -1,7 +1,9 @@
 """Source models and the rows that they are fitted on and score."""
 
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.plans import models as M
 
 
@@ -11,3 +13,20 @@ def test_post_rows_gather_features_and_label_at_once(spark):
     assert {r.date_col: (r.features, r.label, r.series) for r in rows.collect()} == {
         1: (Vectors.sparse(3, [0, 2], [1.5, 0.5]), 10.0, "posts"), 2: (Vectors.sparse(3, [2], [0.0]), 11.0, "posts")}
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_saved_models_score_the_rows_they_were_fitted_from(spark, monkeypatch):
+    """Features are made once per source model, and every bar is scored."""
+    made = []
+
+    def source_rows(spark, folder, name, out):
+        made.append(name)
+        time = F.expr("timestamp_ntz'2019-01-02 10:00:00' + make_interval(0, 0, 0, 0, 0, id)")
+        rows = spark.range(60).select(F.lit(jobs.P.TRACKED_SYMBOL if name == "bars" else name).alias(jobs.SOURCE_KEYS[name][0]), time.alias("date_col"),
+                                      F.array(F.col("id") % 7 / 7).alias("x"), (F.col("id") % 7 + 100.0).alias("label"))
+        return M.VectorAssembler(inputCols=["x1"], outputCol="features").transform(rows.withColumn("x1", F.col("x")[0])).drop("x", "x1")
+
+    monkeypatch.setattr(jobs, "_source_rows", source_rows)
+    scored = jobs.score_sources(spark, "")
+    assert {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()} == dict.fromkeys(jobs.SOURCE_KEYS, 60)
+    assert sorted(made) == sorted(jobs.SOURCE_KEYS)
