@@ -27,6 +27,19 @@ def test_clean_text_cases(spark):
     assert got[99] is None
 
 
+def test_negations_are_whole_words(spark):
+    """Texts made up for the test: only a whole known word before n't is expanded."""
+    cases = {"isn't aren'tx xisn't": "is not arentx xisnt", "can't've 'won't'": "can notve will not", "cann't n't": "cannt nt", "don't-didn't": "do notdid not"}
+    df = spark.createDataFrame([(c,) for c in cases], "text string")
+    assert {r.text: r.clean for r in df.select("text", T.clean_text(F.col("text")).alias("clean")).collect()} == cases
+
+
+def test_clean_text_keeps_letters_rather_than_replacing_all_else(spark):
+    """Replacing each sign by itself took most of the time of cleaning."""
+    df = spark.createDataFrame([("5% up",)], "text string").select(T.clean_text(F.col("text")).alias("clean"))
+    assert df.first().clean == "up" and "[^A-Za-z ]" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_keep_case_variant(spark):
     df = spark.createDataFrame([("Can't won't",)], "text string")
     assert df.select(T.clean_text(F.col("text"), keep_case=True)).first()[0] == "Cant wont"

@@ -21,7 +21,7 @@ WWW_LINK = r"www[^\n][^ ]+"
 IRREGULAR_NEGATIONS = {"won't": "will not", "can't": "can not"}
 NEGATION_STEMS = ["is", "are", "was", "were", "have", "has", "had", "would", "do", "does",
                   "did", "could", "should", "might", "must"]
-NOT_LETTER_OR_SPACE = r"[^A-Za-z ]"
+LETTERS_AND_SPACES = r"[A-Za-z ]+"
 TOKEN = r"[A-Za-z]{2,}"
 
 
@@ -30,11 +30,12 @@ def strip_mentions_links(text: Column) -> Column:
 
 
 def expand_negations(lowered: Column) -> Column:
+    # Patterns begin with fixed letters and look back from there: texts without them are passed over fast.
     out = lowered
     for word, expansion in IRREGULAR_NEGATIONS.items():
-        out = F.regexp_replace(out, r"\b" + word + r"\b", expansion)
+        out = F.regexp_replace(out, word + r"\b(?<=\b" + word + ")", expansion)
     stems = "|".join(NEGATION_STEMS)
-    return F.regexp_replace(out, r"\b(" + stems + r")n't\b", "$1 not")
+    return F.regexp_replace(out, r"n't\b(?<=\b(?:" + stems + ")n't)", " not")
 
 
 def clean_text(text: Column, keep_case: bool = False) -> Column:
@@ -46,8 +47,8 @@ def clean_text(text: Column, keep_case: bool = False) -> Column:
     out = strip_mentions_links(text)
     if not keep_case:
         out = expand_negations(F.lower(out))
-    out = F.regexp_replace(out, NOT_LETTER_OR_SPACE, "")
-    return F.trim(out)
+    # Joining what is kept takes a small part of the time of replacing everything else.
+    return F.trim(F.array_join(F.regexp_extract_all(out, F.lit(LETTERS_AND_SPACES), F.lit(0)), ""))
 
 
 def tokens(clean: Column) -> Column:
