@@ -35,6 +35,13 @@ def test_grams_of_a_document_in_many_rows(spark):
         assert got and got == counted(X.doc_grams(whole, ["date_col"], "text", lo, hi))
 
 
+def test_texts_stay_spread_over_tasks_when_grams_are_formed(spark):
+    """Texts are never broadcast to the few tasks that hold the first tokens of each minute."""
+    texts = spark.createDataFrame([(0, 0, 0, 0, "0", "red sun"), (0, 1, 1, 1, "1", "blue sun")], TEXTS)
+    plan = FE.post_grams(texts, 1, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_texts_are_cleaned_once_for_all_grams(spark):
     """Grams are read several times, so their plan starts from stored tokens and cleans no text."""
     texts = spark.createDataFrame([(0, 0, 0, 0, "0", "red sun"), (0, 1, 1, 1, "1", "blue sun")], TEXTS)

@@ -69,7 +69,8 @@ def grams_across_rows(texts: DataFrame, keys: Sequence[str], bucket: str, order:
     begins = rows.where(F.col("__place") <= ahead).groupBy(*keys, bucket).agg(F.slice(F.flatten(heads), 1, ahead).alias("__first"))
     later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, ahead)
     begins = begins.select(*keys, bucket, F.flatten(F.collect_list("__first").over(later)).alias("__later"))
-    return _grams(rows.join(begins, [*keys, bucket]), keys, "__tok", F.slice(F.concat("__next", "__later"), 1, ahead), lo, hi)
+    # Rows lie sorted by key and bucket already. Without the hint a small table of rows may be broadcast, and one task forms all grams.
+    return _grams(rows.join(begins.hint("merge"), [*keys, bucket]), keys, "__tok", F.slice(F.concat("__next", "__later"), 1, ahead), lo, hi)
 
 
 def doc_grams(docs: DataFrame, keys: Sequence[str], text: str, lo: int, hi: int,
