@@ -1,5 +1,7 @@
 """Source models and the rows that they are fitted on and score."""
 
+from threading import Event
+
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -30,3 +32,21 @@ def test_saved_models_score_the_rows_they_were_fitted_from(spark, monkeypatch):
     scored = jobs.score_sources(spark, "")
     assert {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()} == dict.fromkeys(jobs.SOURCE_KEYS, 60)
     assert sorted(made) == sorted(jobs.SOURCE_KEYS)
+
+
+def test_a_text_model_is_fitted_while_the_next_features_are_made(spark, monkeypatch):
+    begun, together = Event(), []
+
+    def source_rows(spark, folder, name, out):
+        if name == "articles":
+            together.append(begun.wait(20))
+        return spark.range(1)
+
+    def fit_rows(rows, name, out):
+        if name == "posts":
+            begun.set()
+        return rows, spark.createDataFrame([(name, 1.0, 0.5, True)], "series string, reg_param double, val_mse double, chosen boolean")
+
+    monkeypatch.setattr(jobs, "_source_rows", source_rows)
+    monkeypatch.setattr(jobs, "_fit_rows", fit_rows)
+    assert [r.model for r in jobs.select_on_validation(spark, "").collect()] == list(jobs.SOURCE_KEYS) and together == [True]
